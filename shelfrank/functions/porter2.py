@@ -203,4 +203,6 @@ def stem_text(text: str | None) -> str:
     """Lowercase, split on white space, stem every token, join with one space."""
     if not text:
         return ""
-    return " ".join(stem_cached(t) for t in text.lower().split())
+    # A token made only of apostrophes and an "s" can stem to ''; keeping the
+    # token instead preserves the token count of the text.
+    return " ".join(stem_cached(t) or t for t in text.lower().split())

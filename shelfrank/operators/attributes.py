@@ -97,3 +97,19 @@ def top_brands(attributes: DataFrame, k: int = 6) -> DataFrame:
     top = counted.orderBy(F.desc("count"), F.asc("brand")).limit(k)
     w = Window.orderBy(F.desc("count"), F.asc("brand"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "brand", "count")
+
+ATTRIBUTE_QUARANTINE_SQL = """
+SELECT product_uid, name, value,
+       CASE WHEN product_uid IS NULL THEN 'no_product' ELSE 'no_name' END AS reason
+FROM product_attributes
+WHERE product_uid IS NULL OR name IS NULL
+"""
+
+TOP_BRANDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, brand) AS INTEGER) AS rank, brand, count
+FROM (SELECT value AS brand, count(*) AS count FROM product_attributes
+      WHERE name = 'MFG Brand Name' AND value IS NOT NULL AND value <> 'N/A'
+      GROUP BY value)
+ORDER BY count DESC, brand
+LIMIT 6
+"""

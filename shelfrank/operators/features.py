@@ -141,3 +141,14 @@ def family_columns(family: str) -> dict[str, Column]:
         found = F.exists(lexicon(words), lambda k: F.lower(q).contains(k))
         return {"query_category_match": _flag(found)}
     raise ValueError(f"not a column-expression family: {family}")
+
+# Token counts do not change under stemming, so one statement covers both
+# variants.  The class is Python's white space: RE2's \s, \v, U+001C..U+001F,
+# U+0085 and the Unicode separators.
+QUERY_LENGTH_SQL = r"""
+SELECT id,
+       CAST(len(regexp_extract_all(search_term,
+            '[^\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+')) AS INTEGER) AS query_length
+FROM (SELECT id, search_term FROM train_pairs
+      UNION ALL SELECT id, search_term FROM test_pairs)
+"""

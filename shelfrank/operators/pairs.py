@@ -35,3 +35,13 @@ def join_descriptions(pairs: DataFrame, descriptions: DataFrame) -> DataFrame:
 def load_pairs(train: DataFrame, test: DataFrame, descriptions: DataFrame) -> DataFrame:
     """One row per graded and ungraded pair with its description and flag."""
     return join_descriptions(union_pairs(train, test), descriptions).select(*PAIR_COLUMNS)
+
+LOAD_PAIRS_SQL = """
+SELECT p.id, p.product_uid, p.product_title, p.search_term, p.relevance,
+       coalesce(d.product_description, '') AS product_description, p.is_train
+FROM (SELECT id, product_uid, product_title, search_term, relevance, true AS is_train
+      FROM train_pairs
+      UNION ALL
+      SELECT id, product_uid, product_title, search_term, NULL, false FROM test_pairs) p
+LEFT JOIN product_descriptions d USING (product_uid)
+"""

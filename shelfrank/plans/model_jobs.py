@@ -9,7 +9,6 @@ not pay for hundreds of empty tasks and large ones stay spread out.
 
 from __future__ import annotations
 
-import json
 import math
 import time
 
@@ -261,12 +260,3 @@ def paired_ttest(spark, data_dir, n_iter: int = 10, seed: int = 42):
     tuned = tune(matrix, feature_columns(WITH_TFIDF), n_iter, seed)
     return ttest(tuned["hist_gradient_boosting"][2], tuned["random_forest"][2])
 
-
-def selected_model(tuning: DataFrame):
-    """(finalist name, params) of the selected row of a tuning table."""
-    row = tuning.where("selected").first()
-    return row["finalist"], dict(row["best_params"])
-
-
-def params_json(params: dict) -> str:
-    return json.dumps(params, sort_keys=True)
