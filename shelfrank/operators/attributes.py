@@ -48,14 +48,15 @@ def product_attribute_values(attributes: DataFrame) -> DataFrame:
                 .select("product_uid",
                         is_brand(name).alias("b"), is_material(name).alias("m"),
                         is_color(name).alias("c"),
-                        stem_text_udf(F.col("value")).alias("v"))
-                .where(F.col("v") != ""))
+                        stem_text_udf(F.col("value")).alias("v")))
     every_product = keyed.select(
         "product_uid", F.lit(False).alias("b"), F.lit(False).alias("m"),
         F.lit(False).alias("c"), F.lit(None).cast("string").alias("v"))
 
+    # Blank stems are dropped inside the aggregate: a filter on the UDF's
+    # output would be pushed below it and evaluate the stemmer twice.
     def values(flag):
-        return F.array_sort(F.collect_set(F.when(F.col(flag), F.col("v"))))
+        return F.array_sort(F.collect_set(F.when(F.col(flag) & (F.col("v") != ""), F.col("v"))))
 
     return (every_product.unionByName(relevant)
             .groupBy("product_uid")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfrank.operators.models import LABEL, PREDICTION, fit_all
+from shelfrank.operators.models import LABEL, PREDICTION
 from shelfrank.operators.splits import fold_of, holdout_flag
 
 FOLD_SCORES = T.StructType([
@@ -50,25 +51,40 @@ def fit_holdout(estimator, graded: DataFrame, seed: int = 42):
     return model, predictions, seconds
 
 
+def fold_scores_many(makers, graded: DataFrame, seed: int = 42, k: int = 5,
+                     parallelism: int = 8) -> list[DataFrame]:
+    """Fold-score tables of several candidate models on the same k folds.
+
+    Every (candidate, fold) fit-and-score is an independent Spark job stream;
+    all of them share one pool, so small fits overlap instead of queueing
+    behind each other.
+    """
+    spark = graded.sparkSession
+    folded = with_folds(graded, seed, k)
+    tasks = [(i, f) for i in range(len(makers)) for f in range(k)]
+
+    def run(task):
+        i, f = task
+        model = makers[i]().fit(folded.where(F.col("fold") != f))
+        stats = model.transform(folded.where(F.col("fold") == f)).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col(PREDICTION), 2))).alias("rmse")).first()
+        value = float(stats["rmse"]) if stats["rmse"] is not None else None
+        return i, (f, int(stats["n"]), value)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        done = list(pool.map(run, tasks))
+    return [spark.createDataFrame([row for j, row in done if j == i], FOLD_SCORES)
+            for i in range(len(makers))]
+
+
 def fold_scores(make_estimator, graded: DataFrame, seed: int = 42, k: int = 5,
                 parallelism: int = 8) -> DataFrame:
     """One row per fold: its size and the RMSE of a model fitted on the others.
 
     ``make_estimator()`` returns a fresh estimator; the k fits run concurrently.
     """
-    spark = graded.sparkSession
-    folded = with_folds(graded, seed, k)
-    models = fit_all([make_estimator() for _ in range(k)],
-                     [folded.where(F.col("fold") != i) for i in range(k)], parallelism)
-    rows = []
-    for i, model in enumerate(models):
-        held = model.transform(folded.where(F.col("fold") == i))
-        stats = held.agg(F.count(F.lit(1)).alias("n"),
-                         F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col(PREDICTION), 2)))
-                         .alias("rmse")).first()
-        rows.append((i, int(stats["n"]), float(stats["rmse"]) if stats["rmse"] is not None
-                     else None))
-    return spark.createDataFrame(rows, FOLD_SCORES)
+    return fold_scores_many([make_estimator], graded, seed, k, parallelism)[0]
 
 
 def summarize_folds(scores: DataFrame) -> tuple[float, float]:

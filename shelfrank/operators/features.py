@@ -21,6 +21,7 @@ from shelfrank.functions.text import (
     lexicon, stemmed_or_raw, tokens,
 )
 from shelfrank.operators.pairs import union_pairs
+from shelfrank.session import materialize
 
 # Family name -> its output columns, in the canonical family order.
 FAMILY_COLUMNS: dict[str, list[str]] = {
@@ -57,11 +58,14 @@ def stemmed_descriptions(descriptions: DataFrame, stem: bool) -> DataFrame:
 
 
 def pair_texts(train: DataFrame, test: DataFrame, descriptions: DataFrame | None,
-               stem: bool) -> DataFrame:
+               stem: bool, reuse: bool = False) -> DataFrame:
     """id, product_uid, is_train, relevance, q, t, d for every pair.
 
     ``d`` is '' when the product has no description row or a null one, or
     when ``descriptions`` is None (families that ignore the description).
+    With ``reuse`` and stemming on, the stemmed pair texts and the stemmed
+    per-product descriptions are each materialized once, so plans that read
+    the texts several times (TF-IDF) never re-run the stemmer.
     """
     pairs = union_pairs(train, test).select(
         "id", "product_uid", "is_train", "relevance",
@@ -69,7 +73,10 @@ def pair_texts(train: DataFrame, test: DataFrame, descriptions: DataFrame | None
         stemmed_or_raw(F.col("product_title"), stem).alias("t"))
     if descriptions is None:
         return pairs.withColumn("d", F.lit(""))
-    return (pairs.join(stemmed_descriptions(descriptions, stem), "product_uid", "left")
+    desc = stemmed_descriptions(descriptions, stem)
+    if reuse and stem:
+        pairs, desc = materialize(pairs), materialize(desc)
+    return (pairs.join(desc, "product_uid", "left")
             .withColumn("d", F.coalesce(F.col("d"), F.lit(""))))
 
 

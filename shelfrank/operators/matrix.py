@@ -52,7 +52,8 @@ def feature_matrix(train: DataFrame, test: DataFrame, descriptions: DataFrame,
     """
     families = validate_feature_set(families)
     needs_desc = any(f in DESCRIPTION_FAMILIES for f in families)
-    texts = pair_texts(train, test, descriptions if needs_desc else None, stem)
+    texts = pair_texts(train, test, descriptions if needs_desc else None, stem,
+                       reuse="tfidf_similarity" in families)
     if any(f in ATTRIBUTE_FAMILIES for f in families):
         if attributes is None:
             raise ValueError("attribute families need the attribute table")

@@ -366,10 +366,17 @@ def run_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     }
 
 
+# Defaults of one whole-experiment run: the final model stems, so the run
+# evaluates the stemmed variant; tuning draws and baseline bags are lighter
+# than the stand-alone jobs' defaults and can be raised per call.
+RUN_DEFAULTS = {"n_iter": 3, "bags": 9, "stem_mode": "stemmed"}
+
+
 def full_relevance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       n_iter: int = 10, bags: int = 45) -> DataFrame:
-    """Run the whole experiment; one row per stage with its time and artifacts."""
-    outcome = run_experiment(spark, data_dir, out_dir, n_iter, bags)
+                       n_iter: int = RUN_DEFAULTS["n_iter"], bags: int = RUN_DEFAULTS["bags"],
+                       stem_mode: str = RUN_DEFAULTS["stem_mode"]) -> DataFrame:
+    """Run the whole experiment; one row per stage with its time and output folder."""
+    outcome = run_experiment(spark, data_dir, out_dir, n_iter, bags, stem_mode=stem_mode)
     rows = [(name, secs) for name, secs in outcome["stages"]]
     return spark.createDataFrame(rows, "stage string, seconds double") \
         .withColumn("run_id", F.lit(outcome["run_id"])) \
@@ -399,9 +406,10 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 def run_summary_record(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       n_iter: int = 10, bags: int = 45) -> DataFrame:
+                       n_iter: int = RUN_DEFAULTS["n_iter"], bags: int = RUN_DEFAULTS["bags"],
+                       stem_mode: str = RUN_DEFAULTS["stem_mode"]) -> DataFrame:
     """Run the experiment and write its nested summary record as JSON."""
-    o = run_experiment(spark, data_dir, out_dir, n_iter, bags)
+    o = run_experiment(spark, data_dir, out_dir, n_iter, bags, stem_mode=stem_mode)
     features, n, stem, split, cv, std, secs = o["best_row"]
     artifacts = {name: f"{o['out']}/{name}" for name in (
         "dataset_summary", "model_comparison", "tune_best_params", "feature_set_evaluation",

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shelfrank.operators import models as M
 from shelfrank.operators.evaluation import (
-    fit_holdout, fold_scores, paired_ttest as ttest, rmse, summarize_folds,
+    fit_holdout, fold_scores, fold_scores_many, paired_ttest as ttest, rmse, summarize_folds,
 )
 from shelfrank.operators.matrix import feature_columns, feature_matrix
 from shelfrank.operators.neighbors import knn_predict, knn_predict_approx
@@ -214,17 +214,21 @@ FINALISTS = {"hist_gradient_boosting": M.hist_gradient_boosting,
 
 
 def tune(matrix: DataFrame, cols, n_iter: int = 10, seed: int = 42, k: int = 5):
-    """Per finalist: (best params, best fold-score table, all draws' CV RMSE)."""
+    """Per finalist: (best params, its CV RMSE, its fold-score table).
+
+    All draws of both finalists are scored on the same k folds in one pool of
+    concurrent fits; the best draw is the one with the lowest mean fold RMSE.
+    """
+    candidates = [(name, params) for name in FINALISTS
+                  for params in draw_parameters(name, n_iter, seed)]
+    makers = [lambda name=name, p=params: FINALISTS[name](cols, **p)
+              for name, params in candidates]
+    tables = fold_scores_many(makers, matrix, seed, k)
     out = {}
-    for name, make in FINALISTS.items():
-        best = None
-        for params in draw_parameters(name, n_iter, seed):
-            scores = fold_scores(lambda p=params: make(cols, **p), matrix, seed, k)
-            scores = scores.cache()
-            mean, _ = summarize_folds(scores)
-            if best is None or mean < best[1]:
-                best = (params, mean, scores)
-        out[name] = best
+    for (name, params), scores in zip(candidates, tables):
+        mean, _ = summarize_folds(scores)
+        if name not in out or mean < out[name][1]:
+            out[name] = (params, mean, scores)
     return out
 
 

@@ -75,6 +75,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file pattern) from which a stream reads table ``name``.
+
+    A table stored as a folder of part files streams from that folder; a
+    table stored as one file streams from the input folder, picking up that
+    file and any later ``<name>-<n>.parquet`` files that arrive beside it.
+    """
+    path = table_path(data_dir, name)
+    if "://" not in path:
+        is_dir = os.path.isdir(path)
+    else:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_dir = fs.getFileStatus(jpath).isDirectory()
+    return (path, "*.parquet") if is_dir else (data_dir, f"{name}*.parquet")
+
+
 def check_inputs(spark: SparkSession, data_dir: str, names) -> None:
     """Fail, naming every absent input, if any of ``names`` is missing."""
     missing = [n for n in names if not _exists(spark, table_path(data_dir, n))]
