@@ -8,8 +8,6 @@ naming every absent input at once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,15 +64,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    jpath, fs = _hadoop_path(spark, path)
     return fs.exists(jpath)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _hadoop_path(spark, path)
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """(folder, file pattern) from which a stream reads table ``name``.
 
@@ -83,19 +89,13 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     file and any later ``<name>-<n>.parquet`` files that arrive beside it.
     """
     path = table_path(data_dir, name)
-    if "://" not in path:
-        is_dir = os.path.isdir(path)
-    else:
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        is_dir = fs.getFileStatus(jpath).isDirectory()
+    is_dir = _is_dir(spark, path)
     return (path, "*.parquet") if is_dir else (data_dir, f"{name}*.parquet")
 
 
 def check_inputs(spark: SparkSession, data_dir: str, names) -> None:
     """Fail, naming every absent input, if any of ``names`` is missing."""
-    missing = [n for n in names if not _exists(spark, table_path(data_dir, n))]
+    missing = [n for n in names if not path_exists(spark, table_path(data_dir, n))]
     if missing:
         raise MissingInputError(
             f"missing input tables under {data_dir}: {', '.join(missing)}")
