@@ -24,7 +24,7 @@ from shelfrank.operators.evaluation import fit_holdout, fold_scores, rmse, summa
 from shelfrank.operators.features import ALL_FAMILIES
 from shelfrank.operators.matrix import feature_columns, feature_matrix, validate_feature_set
 from shelfrank.plans.model_jobs import (
-    BASELINE, WITH_TFIDF, fitting_table, stem_variants, tune, tuning_table,
+    WITH_TFIDF, fitting_table, stem_variants, tuned_state,
 )
 from shelfrank.session import scratch_path
 from shelfrank.sources.tables import read_tables
@@ -231,11 +231,7 @@ def feature_search(spark: SparkSession, data_dir: str, search_mode: str = "custo
 
 
 def _tuned(spark, data_dir, n_iter: int, seed: int = 42):
-    train, test, desc, attrs = _inputs(spark, data_dir)
-    matrix = fitting_table(feature_matrix(train, test.where(F.lit(False)), desc, attrs,
-                                          WITH_TFIDF, True))
-    tuned = tune(matrix, feature_columns(WITH_TFIDF), n_iter, seed)
-    return tuning_table(spark, tuned)
+    return tuned_state(spark, data_dir, n_iter, seed)[0]
 
 
 def _winner_estimator(tuning: DataFrame, cols):

@@ -9,6 +9,7 @@ not pay for hundreds of empty tasks and large ones stay spread out.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import time
 
@@ -25,8 +26,8 @@ from shelfrank.operators.matrix import feature_columns, feature_matrix
 from shelfrank.operators.neighbors import knn_predict, knn_predict_approx
 from shelfrank.operators.splits import cv_folds as assign_folds
 from shelfrank.operators.splits import holdout_split as assign_holdout
-from shelfrank.session import materialize, scratch_path
-from shelfrank.sources.tables import read_tables
+from shelfrank.session import checkpoint_dir, materialize, scratch_path
+from shelfrank.sources.tables import path_exists, read_tables
 
 BASELINE = ["query_length", "common_words"]
 WITH_TFIDF = ["query_length", "common_words", "tfidf_similarity"]
@@ -247,12 +248,45 @@ def tuning_table(spark, tuned) -> DataFrame:
     return spark.createDataFrame(rows, TUNING_SCHEMA)
 
 
-def tune_finalists(spark, data_dir, n_iter: int = 10, seed: int = 42,
-                   out_dir: str | None = None):
-    """Random search for both finalists; writes the best-parameters record."""
+def tuned_state(spark: SparkSession, data_dir: str, n_iter: int = 10, seed: int = 42):
+    """(tuning table, {finalist: fold-score table of its best draw}).
+
+    The search is the expensive part of tuning, and three jobs need its
+    outcome (the finalists, the t-test and the importances).  When the session
+    has a checkpoint folder, the outcome is saved there, keyed by input folder,
+    draw count and seed, and later calls read it back instead of searching
+    again.
+    """
+    root = None
+    folder = checkpoint_dir(spark)
+    if folder:
+        key = hashlib.md5(f"{data_dir}|{n_iter}|{seed}".encode()).hexdigest()
+        root = f"{folder.rstrip('/')}/tuning_state/{key}"
+        if path_exists(spark, f"{root}/_complete"):
+            table = spark.read.schema(TUNING_SCHEMA).json(f"{root}/table")
+            folds = spark.read.parquet(f"{root}/folds")
+            return table, {name: folds.where(F.col("finalist") == name).drop("finalist")
+                           for name in FINALISTS}
     matrix = build_matrix(spark, data_dir, WITH_TFIDF)
     tuned = tune(matrix, feature_columns(WITH_TFIDF), n_iter, seed)
     table = tuning_table(spark, tuned)
+    folds = {name: tuned[name][2] for name in FINALISTS}
+    if root:
+        table.coalesce(1).write.mode("overwrite").json(f"{root}/table")
+        combined = None
+        for name, scores in folds.items():
+            tagged = scores.withColumn("finalist", F.lit(name))
+            combined = tagged if combined is None else combined.unionByName(tagged)
+        combined.coalesce(1).write.mode("overwrite").parquet(f"{root}/folds")
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite") \
+            .parquet(f"{root}/_complete")
+    return table, folds
+
+
+def tune_finalists(spark, data_dir, n_iter: int = 10, seed: int = 42,
+                   out_dir: str | None = None):
+    """Random search for both finalists; writes the best-parameters record."""
+    table, _ = tuned_state(spark, data_dir, n_iter, seed)
     out = out_dir or scratch_path(spark, "tuning")
     table.coalesce(1).write.mode("overwrite").json(out)
     return spark.read.schema(TUNING_SCHEMA).json(out)
@@ -260,7 +294,5 @@ def tune_finalists(spark, data_dir, n_iter: int = 10, seed: int = 42,
 
 def paired_ttest(spark, data_dir, n_iter: int = 10, seed: int = 42):
     """t-test of the best draws' fold RMSE, boosting minus forest."""
-    matrix = build_matrix(spark, data_dir, WITH_TFIDF)
-    tuned = tune(matrix, feature_columns(WITH_TFIDF), n_iter, seed)
-    return ttest(tuned["hist_gradient_boosting"][2], tuned["random_forest"][2])
-
+    _, folds = tuned_state(spark, data_dir, n_iter, seed)
+    return ttest(folds["hist_gradient_boosting"], folds["random_forest"])
