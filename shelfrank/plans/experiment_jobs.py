@@ -9,6 +9,7 @@ concurrently).  Nothing is rebuilt per set.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -27,7 +28,7 @@ from shelfrank.plans.model_jobs import (
     WITH_TFIDF, fitting_table, stem_variants, tuned_state,
 )
 from shelfrank.session import scratch_path
-from shelfrank.sources.tables import read_tables
+from shelfrank.sources.tables import path_exists, read_tables
 
 INPUTS = ["train_pairs", "test_pairs", "product_descriptions", "product_attributes"]
 
@@ -206,19 +207,22 @@ def feature_search(spark: SparkSession, data_dir: str, search_mode: str = "custo
     history = read_tables(spark, data_dir, ["search_history"])["search_history"]
 
     done = set()
-    try:
-        prior = spark.read.parquet(appended).where(F.col("run_id") == run_id)
+    if path_exists(spark, appended):
+        prior = spark.read.schema(history.schema).parquet(appended) \
+            .where(F.col("run_id") == run_id)
         done = {(tuple(r["features"]), r["stemming"]) for r in
                 prior.select("features", "stemming").collect()}
-    except Exception:
-        prior = None
+
+    lock = threading.Lock()
 
     def append(row):
         features, n, stem, split, cv, std, secs = row
         record = (run_id, features, n, stem, split, cv, std, secs, search_mode,
                   int(random_seed), dt.datetime.now(dt.timezone.utc))
-        spark.createDataFrame([record], history.schema) \
-            .coalesce(1).write.mode("append").parquet(appended)
+        # Sets finish on several threads; appends to one table go one at a time.
+        with lock:
+            spark.createDataFrame([record], history.schema) \
+                .coalesce(1).write.mode("append").parquet(appended)
 
     for stem in stem_variants(stem_mode):
         todo = [s for s in sets if (tuple(s), stem) not in done]
