@@ -21,7 +21,6 @@ from shelfrank.functions.text import (
     lexicon, stemmed_or_raw, tokens,
 )
 from shelfrank.operators.pairs import union_pairs
-from shelfrank.session import materialize
 
 # Family name -> its output columns, in the canonical family order.
 FAMILY_COLUMNS: dict[str, list[str]] = {
@@ -57,29 +56,33 @@ def stemmed_descriptions(descriptions: DataFrame, stem: bool) -> DataFrame:
         "product_uid", stemmed_or_raw(F.col("product_description"), stem).alias("d"))
 
 
-def pair_texts(train: DataFrame, test: DataFrame, descriptions: DataFrame | None,
-               stem: bool, reuse: bool = False) -> DataFrame:
-    """id, product_uid, is_train, relevance, q, t, d for every pair.
-
-    ``d`` is '' when the product has no description row or a null one, or
-    when ``descriptions`` is None (families that ignore the description).
-    With ``reuse`` and stemming on, the stemmed pair texts and the stemmed
-    per-product descriptions are each materialized once, so plans that read
-    the texts several times (TF-IDF) never re-run the stemmer.
-    """
-    pairs = union_pairs(train, test).select(
+def stemmed_pairs(train: DataFrame, test: DataFrame, stem: bool) -> DataFrame:
+    """id, product_uid, is_train, relevance, q, t for every pair (no description)."""
+    return union_pairs(train, test).select(
         "id", "product_uid", "is_train", "relevance",
         stemmed_or_raw(F.col("search_term"), stem).alias("q"),
         stemmed_or_raw(F.col("product_title"), stem).alias("t"))
+
+
+def with_description_text(pairs: DataFrame, descriptions: DataFrame | None) -> DataFrame:
+    """Attach ``d`` (per-product text, '' when missing or null) to each pair."""
     if descriptions is None:
         return pairs.withColumn("d", F.lit(""))
-    desc = stemmed_descriptions(descriptions, stem)
-    if reuse and stem:
-        pairs, desc = materialize(pairs), materialize(desc)
-    return (pairs.join(desc, "product_uid", "left")
+    return (pairs.join(descriptions.select("product_uid", "d"), "product_uid", "left")
             .withColumn("d", F.coalesce(F.col("d"), F.lit(""))))
 
 
+def pair_texts(train: DataFrame, test: DataFrame, descriptions: DataFrame | None,
+               stem: bool) -> DataFrame:
+    """id, product_uid, is_train, relevance, q, t, d for every pair.
+
+    ``d`` is '' when the product has no description row or a null one, or
+    when ``descriptions`` is None (families that ignore the description).
+    """
+    desc = None if descriptions is None else stemmed_descriptions(descriptions, stem)
+    return with_description_text(stemmed_pairs(train, test, stem), desc)
+
+
 def with_tokens(texts: DataFrame) -> DataFrame:
     """Add the token arrays q_tok, t_tok, d_tok of q, t, d."""
     return texts.select("*", tokens(F.col("q")).alias("q_tok"),

@@ -16,9 +16,11 @@ from shelfrank.functions.similarity import similarity_udf
 from shelfrank.operators.attributes import attach_attributes, product_attribute_values
 from shelfrank.operators.features import (
     ALL_FAMILIES, ATTRIBUTE_FAMILIES, DESCRIPTION_FAMILIES, FAMILY_COLUMNS,
-    PYTHON_FAMILIES, family_columns, pair_texts, with_tokens,
+    PYTHON_FAMILIES, family_columns, stemmed_descriptions, stemmed_pairs,
+    with_description_text, with_tokens,
 )
 from shelfrank.operators.tfidf import fit_idf, with_tfidf_similarity
+from shelfrank.session import materialize
 
 KEY_COLUMNS = ["id", "is_train", "relevance"]
 
@@ -52,14 +54,19 @@ def feature_matrix(train: DataFrame, test: DataFrame, descriptions: DataFrame,
     """
     families = validate_feature_set(families)
     needs_desc = any(f in DESCRIPTION_FAMILIES for f in families)
-    texts = pair_texts(train, test, descriptions if needs_desc else None, stem,
-                       reuse="tfidf_similarity" in families)
+    pairs = stemmed_pairs(train, test, stem)
+    desc = stemmed_descriptions(descriptions, stem) if needs_desc else None
+    if "tfidf_similarity" in families:
+        if stem:
+            # The TF-IDF plan reads the stemmed texts several times; stem once.
+            pairs, desc = materialize(pairs), materialize(desc)
+        fitted = idf if idf is not None else fit_idf(pairs, desc)
+        pairs = with_tfidf_similarity(pairs, desc, fitted)
+    texts = with_description_text(pairs, desc)
     if any(f in ATTRIBUTE_FAMILIES for f in families):
         if attributes is None:
             raise ValueError("attribute families need the attribute table")
         texts = attach_attributes(texts, product_attribute_values(attributes))
-    if "tfidf_similarity" in families:
-        texts = with_tfidf_similarity(texts, idf if idf is not None else fit_idf(texts))
     texts = with_tokens(texts)
 
     exprs = {}

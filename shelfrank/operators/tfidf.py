@@ -4,11 +4,19 @@ Fitted state is the IDF table ``(term, df, idf)`` over the product text
 ``p = t + ' ' + d`` of every *training pair* (a product shown in k training
 pairs counts k times), with ``idf = ln((1 + N) / (1 + df)) + 1``.
 
-Work is done on distinct texts, never per pair where it can be avoided:
-document frequencies come from distinct (product, title) documents weighted by
-their pair count; norms are computed once per distinct document and per
-distinct query; only the final dot product is evaluated per pair, in-row,
-against the few query terms.
+Everything runs on narrow tables and distinct texts, before any pair row is
+widened with its description:
+
+* documents are the distinct (product_uid, title) combinations; their terms
+  are extracted once each, weighted by their pair count for the IDF fit;
+* unit-length weights are computed once per distinct document and once per
+  distinct query;
+* a pair's score is the sum, over its query's few known terms, of query weight
+  times document weight -- an equi-join of a handful of rows per pair with the
+  document-term weights on (product_uid, title, term), then a sum per pair id.
+
+Hot products (many pairs) only lengthen the pair side of that join, which
+Adaptive Query Execution splits; no description text is shuffled per pair.
 """
 
 from __future__ import annotations
@@ -25,73 +33,67 @@ def product_text(t, d):
     return F.concat(t, F.lit(" "), d)
 
 
-def _documents(texts: DataFrame) -> DataFrame:
-    """Distinct (product_uid, t) documents with their pair count ``k``."""
-    return (texts.groupBy(*DOC_KEYS)
-            .agg(F.count(F.lit(1)).alias("k"), F.any_value("d").alias("d")))
+def documents(pairs: DataFrame, descriptions: DataFrame | None) -> DataFrame:
+    """Distinct (product_uid, t) documents with pair count ``k`` and text ``p``.
 
+    ``pairs`` has product_uid and t; ``descriptions`` has product_uid and d
+    (one row per product), or is None for empty descriptions.
+    """
+    docs = pairs.groupBy(*DOC_KEYS).agg(F.count(F.lit(1)).alias("k"))
+    if descriptions is None:
+        return docs.withColumn("p", product_text(F.col("t"), F.lit("")))
+    return (docs.join(descriptions.select("product_uid", "d"), "product_uid", "left")
+            .select(*DOC_KEYS, "k",
+                    product_text(F.col("t"), F.coalesce(F.col("d"), F.lit(""))).alias("p")))
 
-def fit_idf(texts: DataFrame) -> DataFrame:
-    """IDF table over the product text of the training rows of ``texts``.
 
-    ``texts`` has is_train, product_uid, t and d.  Grouping by the product key
-    reuses the hash partitioning of the description join, so counting
-    documents adds no shuffle; the term aggregation is map-side combined.
-    """
-    docs = _documents(texts.where(F.col("is_train")))
+def fit_idf(pairs: DataFrame, descriptions: DataFrame | None) -> DataFrame:
+    """IDF table over the product text of the training rows of ``pairs``."""
+    docs = documents(pairs.where(F.col("is_train")), descriptions)
     n_docs = docs.agg(F.sum("k")).first()[0] or 0
-    doc_freq = (docs
-                .select("k", F.explode(F.array_distinct(
-                    terms(product_text(F.col("t"), F.col("d"))))).alias("term"))
+    doc_freq = (docs.select("k", F.explode(F.array_distinct(terms(F.col("p")))).alias("term"))
                 .groupBy("term").agg(F.sum("k").alias("df")))
     return doc_freq.select(
         "term", F.col("df").cast("long").alias("df"),
         (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
 
 
-def _term_counts(frame: DataFrame, keys: list[str], text) -> DataFrame:
-    return (frame.select(*keys, F.explode(terms(text)).alias("term"))
-            .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("c")))
+def _unit_weights(counts: DataFrame, keys: list[str], idf: DataFrame) -> DataFrame:
+    """keys, term, w: count x idf over known terms, scaled to unit length per key."""
+    weighted = counts.join(idf.select("term", "idf"), "term") \
+        .select(*keys, "term", (F.col("c") * F.col("idf")).alias("w"))
+    norms = weighted.groupBy(*keys).agg(F.sqrt(F.sum(F.pow("w", 2))).alias("norm"))
+    return weighted.join(norms, keys).select(*keys, "term", (F.col("w") / F.col("norm")).alias("w"))
 
 
-def document_norms(texts: DataFrame, idf: DataFrame) -> DataFrame:
-    """L2 norm of the TF-IDF vector of every distinct (product_uid, t) document."""
-    docs = texts.select(*DOC_KEYS, "d").dropDuplicates(DOC_KEYS)
-    counts = _term_counts(docs, DOC_KEYS, product_text(F.col("t"), F.col("d")))
-    return (counts.join(idf, "term")
-            .groupBy(*DOC_KEYS)
-            .agg(F.sqrt(F.sum(F.pow(F.col("c") * F.col("idf"), 2))).alias("p_norm")))
+def document_weights(pairs: DataFrame, descriptions: DataFrame | None,
+                     idf: DataFrame) -> DataFrame:
+    """product_uid, t, term, w for every distinct document of ``pairs``."""
+    docs = documents(pairs, descriptions)
+    counts = (docs.select(*DOC_KEYS, F.explode(terms(F.col("p"))).alias("term"))
+              .groupBy(*DOC_KEYS, "term").agg(F.count(F.lit(1)).alias("c")))
+    return _unit_weights(counts, DOC_KEYS, idf)
 
 
-def query_weights(texts: DataFrame, idf: DataFrame) -> DataFrame:
-    """Per distinct query: its known terms with weight c * idf^2 / |q|."""
-    counts = _term_counts(texts.select("q").distinct(), ["q"], F.col("q"))
-    weighted = counts.join(idf, "term").withColumn("w", F.col("c") * F.col("idf"))
-    return (weighted.groupBy("q")
-            .agg(F.sqrt(F.sum(F.pow("w", 2))).alias("q_norm"),
-                 F.collect_list(F.struct("term", (F.col("w") * F.col("idf")).alias("a")))
-                 .alias("q_terms"))
-            .select("q", F.transform("q_terms", lambda s: F.struct(
-                s["term"].alias("term"), (s["a"] / F.col("q_norm")).alias("a")))
-                .alias("q_terms")))
+def query_weights(pairs: DataFrame, idf: DataFrame) -> DataFrame:
+    """q, term, w for every distinct query of ``pairs``."""
+    counts = (pairs.select("q").distinct()
+              .select("q", F.explode(terms(F.col("q"))).alias("term"))
+              .groupBy("q", "term").agg(F.count(F.lit(1)).alias("c")))
+    return _unit_weights(counts, ["q"], idf)
 
 
-def with_tfidf_similarity(texts: DataFrame, idf: DataFrame) -> DataFrame:
-    """Add ``tfidf_similarity`` to every row of ``texts`` (q, t, d, product_uid).
+def with_tfidf_similarity(pairs: DataFrame, descriptions: DataFrame | None,
+                          idf: DataFrame) -> DataFrame:
+    """Add ``tfidf_similarity`` to every row of ``pairs`` (id, product_uid, q, t).
 
-    The cosine is sum over the query's known terms of a(term) * count of the
-    term in p, divided by |p|; a zero vector on either side scores 0.
+    A query or document with no known term has a zero vector and scores 0.
     """
-    scored = (texts
-              .join(query_weights(texts, idf), "q", "left")
-              .join(document_norms(texts, idf), DOC_KEYS, "left"))
-    # Project p's terms once; the lambda below only reads the array.
-    scored = scored.withColumn("p_terms", terms(product_text(F.col("t"), F.col("d"))))
-    p_terms = F.col("p_terms")
-    dot = F.aggregate(
-        F.coalesce(F.col("q_terms"), F.array().cast("array<struct<term:string,a:double>>")),
-        F.lit(0.0),
-        lambda acc, s: acc + s["a"] * F.size(F.filter(p_terms, lambda x: x == s["term"])))
-    sim = F.when(F.col("p_norm").isNull() | (F.col("p_norm") == 0), F.lit(0.0)) \
-        .otherwise(dot / F.col("p_norm"))
-    return scored.withColumn("tfidf_similarity", sim).drop("q_terms", "p_norm", "p_terms")
+    qw = query_weights(pairs, idf).withColumnRenamed("w", "a")
+    dw = document_weights(pairs, descriptions, idf).withColumnRenamed("w", "b")
+    dots = (pairs.select("id", *DOC_KEYS, "q").join(qw, "q")
+            .join(dw, [*DOC_KEYS, "term"])
+            .groupBy("id").agg(F.sum(F.col("a") * F.col("b")).alias("tfidf_similarity")))
+    return (pairs.join(dots, "id", "left")
+            .withColumn("tfidf_similarity",
+                        F.coalesce(F.col("tfidf_similarity"), F.lit(0.0))))

@@ -28,6 +28,7 @@ from shelfrank.plans.model_jobs import (
     WITH_TFIDF, fitting_table, stem_variants, tuned_state,
 )
 from shelfrank.session import scratch_path
+from shelfrank.sources.csv_files import write_predictions
 from shelfrank.sources.tables import path_exists, read_tables
 
 INPUTS = ["train_pairs", "test_pairs", "product_descriptions", "product_attributes"]
@@ -277,12 +278,13 @@ def best_set(spark, data_dir) -> tuple[list[str], bool]:
 
 def fit_scoring_model(spark, data_dir, families, stem, model_params=None):
     """Fit the scoring model on all graded pairs; returns (model, idf state)."""
-    from shelfrank.operators.features import pair_texts
+    from shelfrank.operators.features import stemmed_descriptions, stemmed_pairs
     from shelfrank.operators.tfidf import fit_idf
     train, test, desc, attrs = _inputs(spark, data_dir)
     idf = None
     if "tfidf_similarity" in families:
-        idf = fitting_table(fit_idf(pair_texts(train, test.where(F.lit(False)), desc, stem)))
+        idf = fitting_table(fit_idf(stemmed_pairs(train, test.where(F.lit(False)), stem),
+                                    stemmed_descriptions(desc, stem)))
     graded = fitting_table(feature_matrix(train, test.where(F.lit(False)), desc, attrs,
                                           families, stem, idf))
     model = M.sweep_boosting(feature_columns(families), **(model_params or {})).fit(graded)
@@ -305,7 +307,7 @@ def predict_unlabeled(spark: SparkSession, data_dir: str, model_params: dict | N
     train, test, desc, attrs = _inputs(spark, data_dir)
     scored = score_pairs(model, test, train, desc, attrs, families, stem, idf)
     out = out_dir or scratch_path(spark, "predictions")
-    scored.write.mode("overwrite").option("header", True).csv(out)
+    write_predictions(scored, out)
     schema = "id bigint, relevance double"
     return spark.read.schema(schema).option("header", True).csv(out)
 
@@ -354,8 +356,8 @@ def run_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     importance.write.mode("overwrite").json(f"{out}/feature_importance")
     model, idf = stage("fit_final", lambda: fit_scoring_model(spark, data_dir, best[0], best[2]))
     train, test, desc, attrs = _inputs(spark, data_dir)
-    stage("score", lambda: score_pairs(model, test, train, desc, attrs, best[0], best[2], idf)
-          .write.mode("overwrite").option("header", True).csv(f"{out}/submission"))
+    stage("score", lambda: write_predictions(
+        score_pairs(model, test, train, desc, attrs, best[0], best[2], idf), f"{out}/submission"))
     add_one = stage("add_one", lambda: add_one_benchmark(spark, data_dir, stem_mode))
     add_one.write.mode("overwrite").parquet(f"{out}/add_one_benchmark")
     return {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import attributes as attrs
 from shelfrank.operators import stemming
-from shelfrank.operators.features import FAMILY_COLUMNS, pair_texts
+from shelfrank.operators.features import FAMILY_COLUMNS, stemmed_descriptions, stemmed_pairs
 from shelfrank.operators.matrix import feature_columns, feature_matrix
 from shelfrank.operators.pairs import load_pairs as build_pairs
 from shelfrank.operators.tfidf import fit_idf
@@ -67,7 +67,7 @@ def attribute_quarantine(spark: SparkSession, data_dir: str,
 
 def idf_table(spark: SparkSession, data_dir: str, stem: bool = True) -> DataFrame:
     train, test, desc, _ = _inputs(spark, data_dir, PAIR_INPUTS)
-    return fit_idf(pair_texts(train, test, desc, stem))
+    return fit_idf(stemmed_pairs(train, test, stem), stemmed_descriptions(desc, stem))
 
 
 def family(spark: SparkSession, data_dir: str, name: str, stem: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from shelfrank.operators.features import pair_texts
+from shelfrank.operators.features import stemmed_descriptions, stemmed_pairs
 from shelfrank.operators.matrix import feature_matrix
 from shelfrank.operators.tfidf import fit_idf
 from tests.fixtures import frames
@@ -45,7 +45,8 @@ def brute_force():
 
 def test_idf_counts_a_product_once_per_training_pair(spark):
     tr, te, de, _ = frames(spark, TRAIN, TEST, DESC)
-    idf = {r["term"]: (r["df"], r["idf"]) for r in fit_idf(pair_texts(tr, te, de, False)).collect()}
+    fitted = fit_idf(stemmed_pairs(tr, te, False), stemmed_descriptions(de, False))
+    idf = {r["term"]: (r["df"], r["idf"]) for r in fitted.collect()}
     assert idf["exterior"][0] == 3 and idf["steel"][0] == 1
     expected, _ = brute_force()
     assert set(idf) == set(expected)
@@ -64,6 +65,7 @@ def test_similarity_matches_direct_computation(spark):
 def test_ungraded_text_does_not_change_the_idf(spark):
     tr, te, de, _ = frames(spark, TRAIN, TEST, DESC)
     _, te_more, _, _ = frames(spark, TRAIN, TEST + [(9, 13, "brass brass brass", "brass")], DESC)
-    a = sorted(fit_idf(pair_texts(tr, te, de, False)).collect())
-    b = sorted(fit_idf(pair_texts(tr, te_more, de, False)).collect())
+    desc = stemmed_descriptions(de, False)
+    a = sorted(fit_idf(stemmed_pairs(tr, te, False), desc).collect())
+    b = sorted(fit_idf(stemmed_pairs(tr, te_more, False), desc).collect())
     assert a == b
