@@ -83,31 +83,45 @@ def pair_texts(train: DataFrame, test: DataFrame, descriptions: DataFrame | None
     return with_description_text(stemmed_pairs(train, test, stem), desc)
 
 
-def with_tokens(texts: DataFrame) -> DataFrame:
-    """Add the token arrays q_tok, t_tok, d_tok of q, t, d."""
-    return texts.select("*", tokens(F.col("q")).alias("q_tok"),
-                        tokens(F.col("t")).alias("t_tok"), tokens(F.col("d")).alias("d_tok"))
+def with_tokens(texts: DataFrame, families=()) -> DataFrame:
+    """Add the token arrays q_tok, t_tok, d_tok of q, t, d, and what families share.
+
+    Jaccard reads the distinct lowercased tokens (``*_set``) and bigram overlap
+    the lowercased bigrams (``*_bi``) of each text.  They are projected here,
+    once per row, rather than inside the family expressions: Spark cannot share
+    repeated higher-order functions within one expression, and it keeps a
+    projection that is read more than once apart instead of inlining it.
+    """
+    texts = texts.select("*", tokens(F.col("q")).alias("q_tok"),
+                         tokens(F.col("t")).alias("t_tok"), tokens(F.col("d")).alias("d_tok"))
+    shared = []
+    if "jaccard" in families:
+        shared += [F.array_distinct(F.col(f"{x}_low")).alias(f"{x}_set") for x in "qtd"]
+    if "bigram_overlap" in families:
+        shared += [bigrams(F.col(f"{x}_low")).alias(f"{x}_bi") for x in "qtd"]
+    if not shared:
+        return texts
+    lowered = texts.select("*", *[tokens(F.lower(F.col(x))).alias(f"{x}_low") for x in "qtd"])
+    return lowered.select("*", *shared)
 
 
 def _flag(cond: Column) -> Column:
     return F.when(cond, 1).otherwise(0)
 
 
-def _jaccard(a: Column, b: Column) -> Column:
-    sa = F.array_distinct(F.transform(a, F.lower))
-    sb = F.array_distinct(F.transform(b, F.lower))
-    union = F.size(F.array_union(sa, sb))
-    return F.when(union == 0, F.lit(0.0)).otherwise(
-        F.size(F.array_intersect(sa, sb)) / union)
+def _jaccard(sa: Column, sb: Column) -> Column:
+    """|A & B| / |A | B| of two distinct-token arrays; 0 when both are empty."""
+    shared = F.size(F.array_intersect(sa, sb))
+    union = F.size(sa) + F.size(sb) - shared
+    return F.when(union == 0, F.lit(0.0)).otherwise(shared / union)
 
 
 def _bigram_overlap(a: Column, b: Column) -> Column:
-    return F.size(F.array_intersect(bigrams(F.transform(a, F.lower)),
-                                    bigrams(F.transform(b, F.lower))))
+    return F.size(F.array_intersect(a, b))
 
 
 def family_columns(family: str) -> dict[str, Column]:
-    """Column expressions of one JVM-side family over q, t, d, Q, T, D, attrs."""
+    """Column expressions of one JVM-side family over the columns of ``with_tokens``."""
     q, t, d = F.col("q"), F.col("t"), F.col("d")
     Q, T, D = F.col("q_tok"), F.col("t_tok"), F.col("d_tok")
     units = lexicon(UNITS)
@@ -138,10 +152,12 @@ def family_columns(family: str) -> dict[str, Column]:
                          & F.exists(cols, lambda v: v.contains(c)))
         return {"color_match": _flag(found)}
     if family == "jaccard":
-        return {"jaccard_title": _jaccard(Q, T), "jaccard_description": _jaccard(Q, D)}
+        qs, ts, ds = F.col("q_set"), F.col("t_set"), F.col("d_set")
+        return {"jaccard_title": _jaccard(qs, ts), "jaccard_description": _jaccard(qs, ds)}
     if family == "bigram_overlap":
-        return {"bigram_overlap_title": _bigram_overlap(Q, T),
-                "bigram_overlap_description": _bigram_overlap(Q, D)}
+        qb, tb, db = F.col("q_bi"), F.col("t_bi"), F.col("d_bi")
+        return {"bigram_overlap_title": _bigram_overlap(qb, tb),
+                "bigram_overlap_description": _bigram_overlap(qb, db)}
     if family == "numeric_unit_consistency":
         shared = F.array_intersect(Q, F.concat(T, D))
         counted = F.filter(shared, lambda w: has_digit(w) | F.array_contains(units, w))

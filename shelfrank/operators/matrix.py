@@ -67,7 +67,7 @@ def feature_matrix(train: DataFrame, test: DataFrame, descriptions: DataFrame,
         if attributes is None:
             raise ValueError("attribute families need the attribute table")
         texts = attach_attributes(texts, product_attribute_values(attributes))
-    texts = with_tokens(texts)
+    texts = with_tokens(texts, families)
 
     exprs = {}
     for f in families:
