@@ -48,6 +48,27 @@ def test_exact_knn_equals_brute_force_with_ties(spark):
         assert got[q.id] == pytest.approx(np.mean([r for _, _, r in order]))
 
 
+def test_exact_knn_with_more_columns_than_cell_dimensions(spark):
+    rng = np.random.default_rng(3)
+    n, d = 400, 6
+    x = np.round(rng.random((n, d)) * 4, 1)
+    x[::7] = x[1]                      # many repeated vectors
+    x[:, 5] = 2.0                      # a column with no spread
+    y = 1 + rng.random(n) * 2
+    cols = [f"f{i}" for i in range(d)]
+    rows = [(i, *map(float, x[i]), float(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, ["id", *cols, "relevance"]).toPandas()
+    fit, query = df[df.id % 5 != 0], df[df.id % 5 == 0]
+    got = {r["id"]: r["prediction"] for r in knn_predict(
+        spark.createDataFrame(fit), spark.createDataFrame(query[["id", *cols]]),
+        cols, 5, width=0.5, max_cell_dims=2).collect()}
+    xf = fit[cols].to_numpy()
+    for _, q in query.iterrows():
+        dist = np.sqrt(((xf - q[cols].to_numpy(float)) ** 2).sum(axis=1))
+        order = np.lexsort((fit.id.to_numpy(), dist))[:5]
+        assert got[q.id] == pytest.approx(fit.relevance.to_numpy()[order].mean())
+
+
 def test_approximate_knn_covers_every_query(spark):
     df = _grid_frame(spark)
     fit, query = df.where("id % 4 != 0"), df.where("id % 4 = 0").select("id", "a", "b")
