@@ -50,15 +50,40 @@ DESCRIPTION_FAMILIES = {
 }
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` over the session's shuffle partitions.
+
+    Used ahead of per-row Python work (stemming, string similarity), whose cost
+    is CPU per row rather than bytes: the input's file splits may be few and
+    large, and the work should reach every core.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key)
+
+
 def stemmed_descriptions(descriptions: DataFrame, stem: bool) -> DataFrame:
-    """Descriptions keyed by product, stemmed once per product (not per pair)."""
+    """Descriptions keyed by product, stemmed once per product (not per pair).
+
+    Before stemming, descriptions are hash-partitioned by product_uid (one row
+    per product, so evenly); a sort-merge join with the pairs on product_uid
+    then reuses that partitioning instead of shuffling the stemmed text again.
+    """
+    if stem:
+        descriptions = spread(descriptions, "product_uid")
     return descriptions.select(
         "product_uid", stemmed_or_raw(F.col("product_description"), stem).alias("d"))
 
 
 def stemmed_pairs(train: DataFrame, test: DataFrame, stem: bool) -> DataFrame:
-    """id, product_uid, is_train, relevance, q, t for every pair (no description)."""
-    return union_pairs(train, test).select(
+    """id, product_uid, is_train, relevance, q, t for every pair (no description).
+
+    Pairs are spread by id before stemming, not by product, so a product shown
+    in a large share of all pairs does not load one task.
+    """
+    pairs = union_pairs(train, test)
+    if stem:
+        pairs = spread(pairs, "id")
+    return pairs.select(
         "id", "product_uid", "is_train", "relevance",
         stemmed_or_raw(F.col("search_term"), stem).alias("q"),
         stemmed_or_raw(F.col("product_title"), stem).alias("t"))

@@ -16,10 +16,10 @@ from shelfrank.functions.similarity import similarity_udf
 from shelfrank.operators.attributes import attach_attributes, product_attribute_values
 from shelfrank.operators.features import (
     ALL_FAMILIES, ATTRIBUTE_FAMILIES, DESCRIPTION_FAMILIES, FAMILY_COLUMNS,
-    PYTHON_FAMILIES, family_columns, stemmed_descriptions, stemmed_pairs,
+    PYTHON_FAMILIES, family_columns, spread, stemmed_descriptions, stemmed_pairs,
     with_description_text, with_tokens,
 )
-from shelfrank.operators.tfidf import fit_idf, with_tfidf_similarity
+from shelfrank.operators.tfidf import with_tfidf_similarity
 from shelfrank.session import materialize
 
 KEY_COLUMNS = ["id", "is_train", "relevance"]
@@ -54,14 +54,17 @@ def feature_matrix(train: DataFrame, test: DataFrame, descriptions: DataFrame,
     """
     families = validate_feature_set(families)
     needs_desc = any(f in DESCRIPTION_FAMILIES for f in families)
+    python_families = [f for f in families if f in PYTHON_FAMILIES]
     pairs = stemmed_pairs(train, test, stem)
+    if python_families and not stem:
+        # The similarity UDF is CPU-bound per pair; give it every core.
+        pairs = spread(pairs, "id")
     desc = stemmed_descriptions(descriptions, stem) if needs_desc else None
     if "tfidf_similarity" in families:
         if stem:
             # The TF-IDF plan reads the stemmed texts several times; stem once.
             pairs, desc = materialize(pairs), materialize(desc)
-        fitted = idf if idf is not None else fit_idf(pairs, desc)
-        pairs = with_tfidf_similarity(pairs, desc, fitted)
+        pairs = with_tfidf_similarity(pairs, desc, idf)
     texts = with_description_text(pairs, desc)
     if any(f in ATTRIBUTE_FAMILIES for f in families):
         if attributes is None:
@@ -74,7 +77,6 @@ def feature_matrix(train: DataFrame, test: DataFrame, descriptions: DataFrame,
         if f not in PYTHON_FAMILIES and f != "tfidf_similarity":
             exprs.update(family_columns(f))
     keep = KEY_COLUMNS + (["tfidf_similarity"] if "tfidf_similarity" in families else [])
-    python_families = [f for f in families if f in PYTHON_FAMILIES]
     if python_families:
         keep += ["q", "t", "d", "product_uid"]
     frame = texts.select(*keep, *[e.alias(n) for n, e in exprs.items()])

@@ -7,24 +7,29 @@ pairs counts k times), with ``idf = ln((1 + N) / (1 + df)) + 1``.
 Everything runs on narrow tables and distinct texts, before any pair row is
 widened with its description:
 
-* documents are the distinct (product_uid, title) combinations; their terms
-  are extracted once each, weighted by their pair count for the IDF fit;
-* unit-length weights are computed once per distinct document and once per
-  distinct query;
-* a pair's score is the sum, over its query's few known terms, of query weight
-  times document weight -- an equi-join of a handful of rows per pair with the
-  document-term weights on (product_uid, title, term), then a sum per pair id.
-
-Hot products (many pairs) only lengthen the pair side of that join, which
-Adaptive Query Execution splits; no description text is shuffled per pair.
+* documents are the distinct (product_uid, title) combinations, each with its
+  number of pairs and of training pairs; their terms are extracted and counted
+  once, and that one table serves both the IDF fit and the document weights;
+* each document and each distinct query becomes one map ``term -> count x idf``
+  over its known terms, with its Euclidean norm -- a per-text aggregate, bounded
+  by the length of that one text;
+* a pair's score is the dot product of its query map and its document map,
+  divided by both norms, after two equi-joins (on the query, then on the
+  document).  No pair is exploded into terms and nothing is joined back.
+
+The term joins against the IDF table are skewed on common terms; Adaptive
+Query Execution splits those partitions (or broadcasts the table when its
+runtime size is under the configured threshold).  Hot products or queries only
+lengthen the pair side of the final joins, which AQE splits likewise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import terms
+from shelfrank.session import materialize
 
 DOC_KEYS = ["product_uid", "t"]
 
@@ -34,66 +39,90 @@ def product_text(t, d):
 
 
 def documents(pairs: DataFrame, descriptions: DataFrame | None) -> DataFrame:
-    """Distinct (product_uid, t) documents with pair count ``k`` and text ``p``.
+    """Distinct (product_uid, t) documents with pair counts and text ``p``.
 
-    ``pairs`` has product_uid and t; ``descriptions`` has product_uid and d
-    (one row per product), or is None for empty descriptions.
+    ``pairs`` has product_uid, t and is_train; ``descriptions`` has
+    product_uid and d (one row per product), or is None for empty
+    descriptions.  ``k`` counts the document's pairs, ``k_train`` its
+    training pairs.
     """
-    docs = pairs.groupBy(*DOC_KEYS).agg(F.count(F.lit(1)).alias("k"))
+    docs = pairs.groupBy(*DOC_KEYS).agg(
+        F.count(F.lit(1)).alias("k"),
+        F.sum(F.col("is_train").cast("long")).alias("k_train"))
     if descriptions is None:
         return docs.withColumn("p", product_text(F.col("t"), F.lit("")))
     return (docs.join(descriptions.select("product_uid", "d"), "product_uid", "left")
-            .select(*DOC_KEYS, "k",
+            .select(*DOC_KEYS, "k", "k_train",
                     product_text(F.col("t"), F.coalesce(F.col("d"), F.lit(""))).alias("p")))
 
 
-def fit_idf(pairs: DataFrame, descriptions: DataFrame | None) -> DataFrame:
-    """IDF table over the product text of the training rows of ``pairs``."""
-    docs = documents(pairs.where(F.col("is_train")), descriptions)
-    n_docs = docs.agg(F.sum("k")).first()[0] or 0
-    doc_freq = (docs.select("k", F.explode(F.array_distinct(terms(F.col("p")))).alias("term"))
-                .groupBy("term").agg(F.sum("k").alias("df")))
+def document_terms(docs: DataFrame) -> DataFrame:
+    """product_uid, t, k_train, term, c: how often each term occurs in each document."""
+    return (docs.select(*DOC_KEYS, "k_train", F.explode(terms(F.col("p"))).alias("term"))
+            .groupBy(*DOC_KEYS, "term")
+            .agg(F.count(F.lit(1)).alias("c"), F.max("k_train").alias("k_train")))
+
+
+def _idf_from(doc_terms: DataFrame, n_docs: int) -> DataFrame:
+    doc_freq = (doc_terms.where(F.col("k_train") > 0)
+                .groupBy("term").agg(F.sum("k_train").alias("df")))
     return doc_freq.select(
         "term", F.col("df").cast("long").alias("df"),
         (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
 
 
-def _unit_weights(counts: DataFrame, keys: list[str], idf: DataFrame) -> DataFrame:
-    """keys, term, w: count x idf over known terms, scaled to unit length per key."""
-    weighted = counts.join(idf.select("term", "idf"), "term") \
-        .select(*keys, "term", (F.col("c") * F.col("idf")).alias("w"))
-    norms = weighted.groupBy(*keys).agg(F.sqrt(F.sum(F.pow("w", 2))).alias("norm"))
-    return weighted.join(norms, keys).select(*keys, "term", (F.col("w") / F.col("norm")).alias("w"))
+def _training_pair_count(pairs: DataFrame) -> int:
+    """N: every training pair is one document, with or without known terms."""
+    return pairs.agg(F.count_if(F.col("is_train"))).first()[0] or 0
+
 
+def fit_idf(pairs: DataFrame, descriptions: DataFrame | None) -> DataFrame:
+    """IDF table over the product text of the training rows of ``pairs``."""
+    train = pairs.where(F.col("is_train"))
+    return _idf_from(document_terms(documents(train, descriptions)), _training_pair_count(train))
 
-def document_weights(pairs: DataFrame, descriptions: DataFrame | None,
-                     idf: DataFrame) -> DataFrame:
-    """product_uid, t, term, w for every distinct document of ``pairs``."""
-    docs = documents(pairs, descriptions)
-    counts = (docs.select(*DOC_KEYS, F.explode(terms(F.col("p"))).alias("term"))
-              .groupBy(*DOC_KEYS, "term").agg(F.count(F.lit(1)).alias("c")))
-    return _unit_weights(counts, DOC_KEYS, idf)
+
+def _weight_maps(counts: DataFrame, keys: list[str], idf: DataFrame,
+                 vec: str, norm: str) -> DataFrame:
+    """keys, vec (term -> c x idf over known terms), norm (its length)."""
+    weighted = counts.join(idf.select("term", "idf"), "term") \
+        .select(*keys, "term", (F.col("c") * F.col("idf")).alias("w"))
+    return weighted.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias(vec),
+        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias(norm))
 
 
 def query_weights(pairs: DataFrame, idf: DataFrame) -> DataFrame:
-    """q, term, w for every distinct query of ``pairs``."""
+    """q, qvec, qnorm for every distinct query of ``pairs``."""
     counts = (pairs.select("q").distinct()
               .select("q", F.explode(terms(F.col("q"))).alias("term"))
               .groupBy("q", "term").agg(F.count(F.lit(1)).alias("c")))
-    return _unit_weights(counts, ["q"], idf)
+    return _weight_maps(counts, ["q"], idf, "qvec", "qnorm")
+
+
+def _cosine(qvec: Column, qnorm: Column, dvec: Column, dnorm: Column) -> Column:
+    dot = F.aggregate(F.map_keys(qvec), F.lit(0.0),
+                      lambda acc, term: acc + qvec[term] * F.coalesce(dvec[term], F.lit(0.0)))
+    # A query or document without a known term has no map (a zero vector).
+    return F.coalesce(dot / (qnorm * dnorm), F.lit(0.0))
 
 
 def with_tfidf_similarity(pairs: DataFrame, descriptions: DataFrame | None,
-                          idf: DataFrame) -> DataFrame:
-    """Add ``tfidf_similarity`` to every row of ``pairs`` (id, product_uid, q, t).
+                          idf: DataFrame | None = None) -> DataFrame:
+    """Add ``tfidf_similarity`` to every row of ``pairs`` (id, product_uid, q, t, is_train).
 
-    A query or document with no known term has a zero vector and scores 0.
+    ``idf`` is fitted state from elsewhere; when None it is fitted here on the
+    training rows of ``pairs``, from the same term counts as the documents.
     """
-    qw = query_weights(pairs, idf).withColumnRenamed("w", "a")
-    dw = document_weights(pairs, descriptions, idf).withColumnRenamed("w", "b")
-    dots = (pairs.select("id", *DOC_KEYS, "q").join(qw, "q")
-            .join(dw, [*DOC_KEYS, "term"])
-            .groupBy("id").agg(F.sum(F.col("a") * F.col("b")).alias("tfidf_similarity")))
-    return (pairs.join(dots, "id", "left")
-            .withColumn("tfidf_similarity",
-                        F.coalesce(F.col("tfidf_similarity"), F.lit(0.0))))
+    doc_terms = document_terms(documents(pairs, descriptions))
+    if idf is None:
+        # The term counts feed both the fit and the weights, and the fitted
+        # table both weight maps: compute each once.
+        doc_terms = materialize(doc_terms)
+        idf = materialize(_idf_from(doc_terms, _training_pair_count(pairs)))
+    dw = _weight_maps(doc_terms.drop("k_train"), DOC_KEYS, idf, "dvec", "dnorm")
+    qw = query_weights(pairs, idf)
+    scored = (pairs.join(qw, "q", "left").join(dw, DOC_KEYS, "left")
+              .withColumn("tfidf_similarity",
+                          _cosine(F.col("qvec"), F.col("qnorm"), F.col("dvec"), F.col("dnorm"))))
+    return scored.drop("qvec", "qnorm", "dvec", "dnorm")

@@ -1,9 +1,9 @@
 """Session helpers: durable materialization and output locations.
 
 Intermediate tables that many fits read (the feature matrix above all) are cut
-from their lineage with a reliable checkpoint in the folder the cluster names
-in ``spark.checkpoint.dir``, so a lost executor costs a re-read, not a rebuild
-of every upstream join and text job.
+from their lineage by writing them as Parquet tables in the folder the cluster
+names in ``spark.checkpoint.dir``, so a lost executor costs a re-read, not a
+rebuild of every upstream join and text job.
 """
 
 from __future__ import annotations
@@ -30,12 +30,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder the result is written there (it survives executor
-    loss); without one it is persisted to memory and disk, which Spark can
-    recompute from lineage if blocks are lost.
+    With a checkpoint folder the result is written there as a Parquet table
+    and read back: one pass over the plan, a lost executor costs a re-read,
+    and later readers get column pruning and the table's real size (which the
+    planner uses to choose between broadcast and shuffle joins).  Without one
+    it is persisted to memory and disk, which Spark can recompute from lineage
+    if blocks are lost.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if root:
+        path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
