@@ -56,8 +56,9 @@ def feature_matrix(train: DataFrame, test: DataFrame, descriptions: DataFrame,
     needs_desc = any(f in DESCRIPTION_FAMILIES for f in families)
     python_families = [f for f in families if f in PYTHON_FAMILIES]
     pairs = stemmed_pairs(train, test, stem)
-    if python_families and not stem:
-        # The similarity UDF is CPU-bound per pair; give it every core.
+    if python_families:
+        # The similarity UDF is CPU-bound per pair: spread pairs by id (not by
+        # product, so a hot product cannot load one task) over every core.
         pairs = spread(pairs, "id")
     desc = stemmed_descriptions(descriptions, stem) if needs_desc else None
     if "tfidf_similarity" in families:
