@@ -69,6 +69,26 @@ def test_exact_knn_with_more_columns_than_cell_dimensions(spark):
         assert got[q.id] == pytest.approx(fit.relevance.to_numpy()[order].mean())
 
 
+def test_exact_knn_with_a_dense_continuous_column(spark):
+    rng = np.random.default_rng(5)
+    n = 600
+    counts = rng.integers(0, 3, size=(n, 3)).astype(float)   # few integer combinations
+    score = rng.random(n)                                      # many distinct values in [0, 1)
+    y = 1 + rng.random(n) * 2
+    cols = ["a", "b", "c", "s"]
+    rows = [(i, *map(float, counts[i]), float(score[i]), float(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, ["id", *cols, "relevance"]).toPandas()
+    fit, query = df[df.id % 3 != 0], df[df.id % 3 == 0]
+    got = {r["id"]: r["prediction"] for r in knn_predict(
+        spark.createDataFrame(fit), spark.createDataFrame(query[["id", *cols]]),
+        cols, 5).collect()}
+    xf = fit[cols].to_numpy()
+    for _, q in query.iterrows():
+        dist = np.sqrt(((xf - q[cols].to_numpy(float)) ** 2).sum(axis=1))
+        order = np.lexsort((fit.id.to_numpy(), dist))[:5]
+        assert got[q.id] == pytest.approx(fit.relevance.to_numpy()[order].mean())
+
+
 def test_approximate_knn_covers_every_query(spark):
     df = _grid_frame(spark)
     fit, query = df.where("id % 4 != 0"), df.where("id % 4 = 0").select("id", "a", "b")
