@@ -49,8 +49,8 @@ def lcs_length(a: str, b: str) -> int:
     return m - v.bit_count()
 
 
-def token_sort_ratio(x: str, y: str) -> int:
-    a, b = token_sort_norm(x or ""), token_sort_norm(y or "")
+def normalized_ratio(a: str, b: str) -> int:
+    """Token-sort ratio of two texts already passed through ``token_sort_norm``."""
     if a == b:
         return 100
     if not a or not b:
@@ -58,6 +58,10 @@ def token_sort_ratio(x: str, y: str) -> int:
     return round(200 * lcs_length(a, b) / (len(a) + len(b)))
 
 
+def token_sort_ratio(x: str, y: str) -> int:
+    return normalized_ratio(token_sort_norm(x or ""), token_sort_norm(y or ""))
+
+
 def sequence_ratio(a: str, b: str, matcher: difflib.SequenceMatcher | None = None) -> float:
     """Ratcliff/Obershelp similarity of ``a`` against ``b`` (asymmetric)."""
     m = matcher or difflib.SequenceMatcher(None)
@@ -101,15 +105,17 @@ def similarity_udf(families):
         d = d.fillna("")
         out = {}
         if "fuzzy" in families:
-            out["fuzzy_title"] = [token_sort_ratio(a, b) for a, b in zip(q, t)]
-            memo: dict[tuple[str, str], int] = {}
-            col = []
-            for a, b in zip(q, d):
-                key = (a, b)
-                if key not in memo:
-                    memo[key] = token_sort_ratio(a, b)
-                col.append(memo[key])
-            out["fuzzy_description"] = col
+            # Each distinct text of the batch is normalized once: a description
+            # is shared by all pairs of its product, a query by its repeats.
+            norms: dict[str, str] = {}
+
+            def norm(text):
+                if text not in norms:
+                    norms[text] = token_sort_norm(text)
+                return norms[text]
+
+            out["fuzzy_title"] = [normalized_ratio(norm(a), norm(b)) for a, b in zip(q, t)]
+            out["fuzzy_description"] = [normalized_ratio(norm(a), norm(b)) for a, b in zip(q, d)]
         if "edit_distance" in families:
             title_scorer, desc_scorer = _SequenceScorer(), _SequenceScorer()
             ql = [a.lower() for a in q]
