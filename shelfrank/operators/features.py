@@ -83,11 +83,18 @@ def stemmed_pairs(train: DataFrame, test: DataFrame, stem: bool) -> DataFrame:
 
 
 def with_description_text(pairs: DataFrame, descriptions: DataFrame | None) -> DataFrame:
-    """Attach ``d`` (per-product text, '' when missing or null) to each pair."""
+    """Attach ``d`` (per-product text, '' when missing or null) to each pair.
+
+    Any ``d_*`` token arrays already derived per product (see
+    ``description_arrays``) come along, empty for products without a row.
+    """
     if descriptions is None:
         return pairs.withColumn("d", F.lit(""))
-    return (pairs.join(descriptions.select("product_uid", "d"), "product_uid", "left")
-            .withColumn("d", F.coalesce(F.col("d"), F.lit(""))))
+    arrays = [c for c in descriptions.columns if c.startswith("d_")]
+    joined = pairs.join(descriptions.select("product_uid", "d", *arrays), "product_uid", "left")
+    empty = F.array().cast("array<string>")
+    return joined.withColumns({"d": F.coalesce(F.col("d"), F.lit("")),
+                               **{c: F.coalesce(F.col(c), empty) for c in arrays}})
 
 
 def pair_texts(train: DataFrame, test: DataFrame, descriptions: DataFrame | None,
@@ -101,26 +108,44 @@ def pair_texts(train: DataFrame, test: DataFrame, descriptions: DataFrame | None
     return with_description_text(stemmed_pairs(train, test, stem), desc)
 
 
-def with_tokens(texts: DataFrame, families=()) -> DataFrame:
-    """Add the token arrays q_tok, t_tok, d_tok of q, t, d, and what families share.
+def _text_arrays(texts: DataFrame, names, families) -> DataFrame:
+    """Add ``x_tok`` for each named text column ``x``, and what families share.
 
-    Jaccard reads the distinct lowercased tokens (``*_set``) and bigram overlap
-    the lowercased bigrams (``*_bi``) of each text.  They are projected here,
-    once per row, rather than inside the family expressions: Spark cannot share
-    repeated higher-order functions within one expression, and it keeps a
-    projection that is read more than once apart instead of inlining it.
+    Jaccard reads the distinct lowercased tokens (``x_set``) and bigram overlap
+    the lowercased bigrams (``x_bi``).  They are projected here, once per row,
+    rather than inside the family expressions: Spark cannot share repeated
+    higher-order functions within one expression, and it keeps a projection
+    that is read more than once apart instead of inlining it.
     """
-    texts = texts.select("*", tokens(F.col("q")).alias("q_tok"),
-                         tokens(F.col("t")).alias("t_tok"), tokens(F.col("d")).alias("d_tok"))
+    out = texts.select("*", *[tokens(F.col(x)).alias(f"{x}_tok") for x in names])
     shared = []
     if "jaccard" in families:
-        shared += [F.array_distinct(F.col(f"{x}_low")).alias(f"{x}_set") for x in "qtd"]
+        shared += [F.array_distinct(F.col(f"{x}_low")).alias(f"{x}_set") for x in names]
     if "bigram_overlap" in families:
-        shared += [bigrams(F.col(f"{x}_low")).alias(f"{x}_bi") for x in "qtd"]
-    if not shared:
-        return texts
-    lowered = texts.select("*", *[tokens(F.lower(F.col(x))).alias(f"{x}_low") for x in "qtd"])
-    return lowered.select("*", *shared)
+        shared += [bigrams(F.col(f"{x}_low")).alias(f"{x}_bi") for x in names]
+    if not shared or not names:
+        return out
+    lowered = out.select("*", *[tokens(F.lower(F.col(x))).alias(f"{x}_low") for x in names])
+    return lowered.select("*", *shared).drop(*[f"{x}_low" for x in names])
+
+
+def description_arrays(descriptions: DataFrame, families=()) -> DataFrame:
+    """Per-product token arrays of ``d`` (``d_tok`` and what the families share).
+
+    Derived once per product before the pair join, so a product shown in many
+    pairs has its description tokenized once, not once per pair.
+    """
+    return _text_arrays(descriptions, ["d"], families)
+
+
+def with_tokens(texts: DataFrame, families=()) -> DataFrame:
+    """Add the token arrays of q, t and d that the families read.
+
+    The description's arrays are derived here only when they did not arrive
+    with the description (``description_arrays``).
+    """
+    names = ["q", "t"] + ([] if "d_tok" in texts.columns else ["d"])
+    return _text_arrays(texts, names, families)
 
 
 def _flag(cond: Column) -> Column:
