@@ -6,9 +6,16 @@ table and returns its result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfrank.llm import decontamination, language_id, simhash, token_files
+from shelfrank.llm.samples import held_out
+from shelfrank.llm.scratch import Scratch
 
-from shelfrank.llm import decontamination, simhash
+TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,3 +31,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def token_dataset(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all texts as compressed token ids and read each document's place and checksum back."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    path = Scratch(spark).path("tokens")
+    token_files.write_tokens(read(spark, data_dir, "documents"), path, os.path.join(folder, TOKENIZER))
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the labelled documents that are not held out."""
+    docs = read(spark, data_dir, "documents")
+    model = language_id.fit(docs.where(~held_out()))
+    return language_id.identify(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
