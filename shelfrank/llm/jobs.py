@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, language_id, simhash, token_files
+from shelfrank.llm import decontamination, language_id, mixing, simhash, token_files
 from shelfrank.llm.samples import held_out
 from shelfrank.llm.scratch import Scratch
 
@@ -47,3 +47,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out()))
     return language_id.identify(docs, model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected domains and the rate at which it enters the training mixture."""
+    labels = read(spark, data_dir, "labels").select("doc_id", mixing.domain_of().alias("domain"))
+    rates = mixing.mixture(read(spark, data_dir, "documents"), labels)
+    shares = [F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(mixing.TARGETS)]
+    return rates.select("doc_id", "n_tokens", *shares, "rate", "copies")
