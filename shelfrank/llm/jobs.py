@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, language_id, mixing, simhash, token_files
+from shelfrank.llm import decontamination, language_id, mixing, personal_data, simhash, token_files
 from shelfrank.llm.samples import held_out
 from shelfrank.llm.scratch import Scratch
 
@@ -33,12 +33,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
 
 
-def token_dataset(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write all texts as compressed token ids and read each document's place and checksum back."""
+def write_and_read_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write texts as compressed token ids and read each document's place and checksum back.
+
+    The folder of tokenizers defaults to the one that TOKENIZER_DIR names.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    path = Scratch(spark).path("tokens")
-    token_files.write_tokens(read(spark, data_dir, "documents"), path, os.path.join(folder, TOKENIZER))
-    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+    path = Scratch(docs.sparkSession).path("tokens")
+    token_files.write_tokens(docs, path, os.path.join(folder, TOKENIZER))
+    return token_files.read_tokens(docs.sparkSession, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def token_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token dataset of all documents."""
+    return write_and_read_tokens(read(spark, data_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +57,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domain that each labelled document belongs to."""
+    return read(spark, data_dir, "labels").select("doc_id", mixing.domain_of().alias("domain"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected domains and the rate at which it enters the training mixture."""
-    labels = read(spark, data_dir, "labels").select("doc_id", mixing.domain_of().alias("domain"))
-    rates = mixing.mixture(read(spark, data_dir, "documents"), labels)
+    rates = mixing.mixture(read(spark, data_dir, "documents"), labelled_domains(spark, data_dir))
     shares = [F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(mixing.TARGETS)]
     return rates.select("doc_id", "n_tokens", *shares, "rate", "copies")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, a digest and a list of the personal data in each document."""
+    rows = personal_data.personal_data(read(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("seeds", lambda s: s["kind"] == i)).cast("bigint").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS)]
+    return rows.select(
+        "doc_id", *counts,
+        F.sha2(personal_data.listed(F.col("seeds")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.listed(F.array_sort(F.concat("seeds", "found"))).alias("spans"))
