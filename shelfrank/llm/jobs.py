@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, language_id, mixing, personal_data, simhash, token_files
+from shelfrank.llm import (decontamination, language_id, mixing, personal_data, repeated_passages,
+                           simhash, token_files)
 from shelfrank.llm.samples import held_out
 from shelfrank.llm.scratch import Scratch
 
@@ -78,3 +79,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts,
         F.sha2(personal_data.listed(F.col("seeds")).cast("binary"), 256).alias("base_sha256"),
         personal_data.listed(F.array_sort(F.concat("seeds", "found"))).alias("spans"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of what is left."""
+    kept = repeated_passages.without_repeated_passages(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
