@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import (decontamination, language_id, mixing, personal_data, repeated_passages,
-                           simhash, token_files)
+from shelfrank.llm import (decontamination, language_id, mixing, personal_data, quality,
+                           repeated_passages, simhash, token_files, toxicity)
 from shelfrank.llm.samples import held_out
 from shelfrank.llm.scratch import Scratch
 
@@ -86,3 +86,22 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeated_passages.without_repeated_passages(read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _scored(spark: SparkSession, data_dir: str, operator, threshold: float) -> DataFrame:
+    """Scores of all documents by a model that never saw the held-out ones."""
+    docs = read(spark, data_dir, "documents")
+    model = operator.fit(docs.where(~held_out()), read(spark, data_dir, "labels"))
+    return operator.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled documents."""
+    return _scored(spark, data_dir, toxicity, 0.7)
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document's text is, learned from the labelled documents."""
+    return _scored(spark, data_dir, quality, 0.5)
