@@ -241,6 +241,6 @@ def in_known_language(docs: DataFrame, model: LanguageModel | None, least_share:
     """
     known = identify(docs, model).where(
         (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_share))
-    ids = known.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")).distinct()
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    return docs.join(ids, key == F.col("id"), "left_semi").select(docs.columns)
+    ids = known.select(key.alias("_known")).distinct()
+    return docs.join(ids, key == F.col("_known"), "left_semi").select(docs.columns)

@@ -132,8 +132,12 @@ def without_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> Data
                   .agg(F.collect_set("half").alias("halves")))
     found = scratch.table(_surviving_windows(known.join(candidates, "doc_id"), size), "windows")
     scratch.drop("halves")
-    first = found.groupBy("window").agg(F.min("doc_id").alias("first"))
+    # Written on its own, so that Spark can split the join of a window with very many documents.
+    first = scratch.table(
+        found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last").select("window", "first"), "firsts")
     places = scratch.table(found.join(first, "window").where("first < doc_id").groupBy("doc_id")
                            .agg(F.collect_set("place").alias("places")), "places")
     scratch.drop("windows")
+    scratch.drop("firsts")
     return _cut(texts.join(places, "doc_id", "left"), size)
