@@ -21,8 +21,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections import ChainMap
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
 
 import numpy as np
@@ -101,22 +100,29 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
         split = [self._split(w.decode()) for w in words]
         new = list(set(chain.from_iterable(split)).difference(self.pieces))
-        found = {p: self.serialize(e.ids) for p, e in zip(
-            new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        known = ChainMap(self.pieces, found) if len(self.pieces) >= REMEMBERED else self.pieces
-        if known is self.pieces:
-            self.pieces.update(found)
-        return {w: b"".join(known[p] for p in own) for w, own in zip(words, split)}
+        self.pieces.update(zip(new, (self.serialize(e.ids) for e in self.tokenizer.encode_batch_fast(
+            new, add_special_tokens=False))))
+        ids = self.pieces.__getitem__
+        found = {w: b"".join(map(ids, own)) for w, own in zip(words, split)}
+        _forget(self.pieces, new)
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text."""
         words = [t.encode().split() for t in texts]
         found = self._learn(list(set().union(*words).difference(self.words)))
-        if len(self.words) < REMEMBERED:
-            self.words.update(found)
-            return [b"".join(map(self.words.__getitem__, own)) for own in words]
-        known = self.words.get
-        return [b"".join([known(w) or found.get(w, b"") for w in own]) for own in words]
+        self.words.update(found)
+        ids = self.words.__getitem__
+        encoded = [b"".join(map(ids, own)) for own in words]
+        _forget(self.words, found)
+        return encoded
+
+
+def _forget(known: dict, new: Iterable) -> None:
+    """Take the newest entries out again once there are enough; the frequent ones came first."""
+    if len(known) > REMEMBERED:
+        for entry in new:
+            del known[entry]
 
 
 def _texts(batch: pa.RecordBatch, limit: int = 1 << 20) -> Iterator[tuple[list[int], list[str]]]:
