@@ -22,7 +22,7 @@ from shelfrank.llm.samples import stratified
 from shelfrank.llm.words import LOWERCASE, find_words, hash_spans, scramble, text_pieces
 
 #: Labelled documents of each class that the model is trained on.
-SAMPLE_DOCS = 3000
+SAMPLE_DOCS = 2000
 #: Subwords in fewer of them have no vector: they could only be learned by heart.
 LEAST_DOCS = 6
 STRETCH_WORDS = 32
@@ -111,21 +111,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, epoc
         share = float(truth.mean()) if len(truth) else 0.5
         return ToxicityModel(np.zeros(1 << TABLE_BITS), float(np.log((share + 0.01) / (1.01 - share))))
     parts, document, seen = [], [], 0
+    common = np.zeros(1 << TABLE_BITS, np.int64)
     for batch in sample.to_batches():
         for piece, data, offsets in text_pieces(batch):
             starts, ends, firsts = different_words(data, offsets)
             if len(starts):
                 begins, owner = stretches(firsts, starts, ends)
                 places = subwords(data, starts, ends).astype(np.int32)
-                parts += np.split(places, begins[1:], axis=1)
+                parts += [p[p > 0] for p in np.split(places, begins[1:], axis=1)]
                 document.append(owner + seen)
+                text = np.repeat(np.repeat(np.arange(piece.num_rows), np.diff(firsts)), ends - starts)
+                common += np.bincount(np.unique(text << TABLE_BITS | places) & (1 << TABLE_BITS) - 1,
+                                      minlength=1 << TABLE_BITS)
             seen += piece.num_rows
-    document = np.concatenate(document)
-    bags = [np.unique(p) for p in parts]
-    pairs = np.unique(np.repeat(document, [len(b) for b in bags]) << TABLE_BITS | np.concatenate(bags))
-    common = np.bincount(pairs & (1 << TABLE_BITS) - 1, minlength=1 << TABLE_BITS) >= LEAST_DOCS
     # A place without a vector counts in averages, as it does when texts are scored.
-    return train([np.where(common[p], p, 0)[p > 0] for p in parts], document, truth, epochs)
+    common = common >= LEAST_DOCS
+    return train([np.where(common[p], p, 0) for p in parts], np.concatenate(document), truth, epochs)
 
 
 def train(bags: list[np.ndarray], document: np.ndarray, truth: np.ndarray, epochs: int) -> ToxicityModel:
