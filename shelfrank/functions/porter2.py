@@ -196,13 +196,13 @@ def stem(token: str) -> str:
 @lru_cache(maxsize=1 << 18)
 def stem_cached(token: str) -> str:
     """Memoized :func:`stem`; token frequencies are Zipfian, so hits dominate."""
-    return stem(token)
+    # A token made only of apostrophes and an "s" can stem to ''; it stays as it
+    # is, so that a text keeps its number of tokens.
+    return stem(token) or token
 
 
 def stem_text(text: str | None) -> str:
     """Lowercase, split on white space, stem every token, join with one space."""
     if not text:
         return ""
-    # A token made only of apostrophes and an "s" can stem to ''; keeping the
-    # token instead preserves the token count of the text.
-    return " ".join(stem_cached(t) or t for t in text.lower().split())
+    return " ".join(stem_cached(t) for t in text.lower().split())

@@ -368,10 +368,8 @@ def run_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     }
 
 
-# Defaults of one whole-experiment run: the final model stems, so the run
-# evaluates the stemmed variant; tuning draws and baseline bags are lighter
-# than the stand-alone jobs' defaults and can be raised per call.
-RUN_DEFAULTS = {"n_iter": 3, "bags": 9, "stem_mode": "stemmed"}
+# Tuning draws, baseline bags and stemming variants of one whole-experiment run.
+RUN_DEFAULTS = {"n_iter": 10, "bags": 45, "stem_mode": "both"}
 
 
 def full_relevance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,

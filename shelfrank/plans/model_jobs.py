@@ -35,11 +35,15 @@ ROWS_PER_PARTITION = 200_000
 
 
 def fitting_table(matrix: DataFrame) -> DataFrame:
-    """Materialize a matrix and size its partitions for model fitting."""
+    """Materialize a matrix and place its rows by id for model fitting.
+
+    Fits sample rows and sum floats in the order of rows and partitions.  Both
+    depend on the rows alone here, not on the session or on how joins ran, so
+    the same seed and data give the same model.
+    """
     table = materialize(matrix)
-    rows = table.count()
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    return table.coalesce(parts) if table.rdd.getNumPartitions() > parts else table
+    parts = max(1, math.ceil(table.count() / ROWS_PER_PARTITION))
+    return table.repartition(parts, "id").sortWithinPartitions("id")
 
 
 def build_matrix(spark: SparkSession, data_dir: str, families, stem: bool = True,

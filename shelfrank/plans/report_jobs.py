@@ -101,7 +101,8 @@ def results_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Delimited text with a header, one folder per run."""
     flat = results.results_export(_history(spark, data_dir))
     out = out_dir or scratch_path(spark, "results_export")
-    flat.write.mode("overwrite").partitionBy("run_id").option("header", True).csv(out)
+    (flat.repartition("run_id").sortWithinPartitions("run_id", *flat.drop("run_id").columns)
+     .write.mode("overwrite").partitionBy("run_id").option("header", True).csv(out))
     return flat
 
 

@@ -37,3 +37,8 @@ def test_token_count_is_kept(words):
     out = stem_text(text)
     assert len(out.split()) == len(text.split())
     assert "  " not in out and out == out.strip()
+
+
+def test_a_token_never_stems_to_nothing():
+    from shelfrank.functions.porter2 import stem_cached, stem_text
+    assert stem_cached("''s") == "''s" == stem_text("''s")

@@ -131,3 +131,10 @@ def test_fold_scores_cover_every_row_once(spark):
     assert sorted(r["fold"] for r in scores) == [0, 1, 2, 3, 4]
     assert sum(r["rows"] for r in scores) == 400
     assert all(math.isfinite(r["rmse"]) for r in scores)
+
+
+def test_fitting_rows_lie_alike_however_they_came(spark):
+    from shelfrank.plans.model_jobs import fitting_table
+    matrix = spark.range(500).withColumn("x", F.rand(3))
+    layouts = [fitting_table(matrix.repartition(n)).select("id", F.spark_partition_id()).collect() for n in (3, 7)]
+    assert layouts[0] == layouts[1]
