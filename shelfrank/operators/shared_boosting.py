@@ -1,0 +1,579 @@
+"""Boosted regression trees, many fits in shared passes.
+
+Folds, bags, feature sets and parameter draws are separate fits over the same
+rows.  Each pass over the data takes every unfinished fit one tree level
+further, so the number of Spark jobs follows rounds x depth and not the number
+of fits.  In a pass
+
+* tasks place their rows in the trees grown so far and sum the residuals by
+  (fit, node, feature bin);
+* one shuffle on (fit, node group) adds the sums up, and the best split of
+  each node is found there;
+* a node with few rows (at most ``BRANCH_ROWS``) sends its rows through the
+  same shuffle instead, and one task grows the whole branch below it, with the
+  same splits (the scheme of PLANET, Panda et al. 2009);
+* only splits and branches reach Spark's driver, which extends the trees.
+
+Residuals are multiples of 2**-20, whose sums are exact in any order: the same
+rows give the same trees however they are partitioned.
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import groupby
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfrank.session import delete_folder, scratch_path
+
+LABEL = "relevance"
+PREDICTION = "prediction"
+MAX_BINS = 255
+NODES_IN_GROUP = 256      # nodes whose sums one task holds at a time
+PASSES_PER_SAVE = 40      # passes between two writes of the residuals
+ROWS_PER_TASK = 2_000_000
+BRANCH_ROWS = 50_000      # a node of at most so many rows is grown to its end in one task
+STEP = 2.0 ** -20         # residuals are multiples of this
+
+STATE = "fit int, bins binary, weight binary, residual binary"
+# Sums of a node group, or (node_group < 0) the rows of one small node.
+SUMS = "fit int, node_group int, cells binary, counts binary, sums binary"
+SPLITS = "fit int, node_group int, found binary, gains binary, levels int"
+NODE = np.dtype([("column", "i2"), ("cut", "i2"), ("left", "i4"), ("value", "f8")])
+SPLIT = np.dtype([("column", "i2"), ("cut", "i2"), ("gain", "f8"), ("count", "f8"),
+                  ("total", "f8"), ("left_count", "f8"), ("left_total", "f8")])
+
+
+@dataclass(frozen=True)
+class BoostedFit:
+    """One fit: ``rows`` names a column saying how often a row counts (0: left out)."""
+    cols: tuple[str, ...]
+    rows: str
+    frame: int = 0
+    rounds: int = 100
+    depth: int = 6
+    rate: float = 0.1
+    min_leaf: int = 1
+
+
+def fit_parameters(n_estimators=None, max_iter=None, max_depth=6, learning_rate=0.1,
+                   min_samples_leaf=1) -> dict:
+    """Fields of a fit from the parameter names that the tree models share."""
+    return {"rounds": int(n_estimators or max_iter or 100), "depth": int(max_depth),
+            "rate": float(learning_rate), "min_leaf": int(min_samples_leaf)}
+
+
+@dataclass
+class Tree:
+    """Nodes as arrays; a node's right child follows its left one, leaves have column -1."""
+    nodes: np.ndarray = field(default_factory=lambda: np.array([(-1, 0, 0, 0.0)], NODE))
+    levels: int = 0
+
+    def leaf(self, bins: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(bins), np.int32)
+        row = np.arange(len(bins))
+        for _ in range(self.levels):
+            at = self.nodes[node]
+            child = at["left"] + (bins[row, at["column"]] > at["cut"])
+            node = np.where(at["column"] < 0, node, child)
+        return node
+
+    def values(self, bins: np.ndarray) -> np.ndarray:
+        return self.nodes["value"][self.leaf(bins)]
+
+    def split(self, nodes: np.ndarray, found: np.ndarray, rate: float):
+        """Split ``nodes`` as found; returns the children and their row counts."""
+        parents, found = nodes[found["column"] >= 0], found[found["column"] >= 0]
+        left = len(self.nodes) + 2 * np.arange(len(parents), dtype=np.int32)
+        count = np.column_stack([found["left_count"], found["count"] - found["left_count"]])
+        total = np.column_stack([found["left_total"], found["total"] - found["left_total"]])
+        for name, values in (("column", found["column"]), ("cut", found["cut"]), ("left", left)):
+            self.nodes[name][parents] = values
+        children = np.zeros(count.size, NODE)
+        children["column"] = -1
+        children["value"] = (rate * total / count).ravel()
+        self.nodes = np.concatenate([self.nodes, children])
+        return np.column_stack([left, left + 1]).ravel(), count.ravel()
+
+    def graft(self, node: int, branch: np.ndarray) -> None:
+        """Put the nodes of a finished branch in the place of ``node``."""
+        branch = branch.copy()
+        branch["left"] += len(self.nodes) - 1
+        self.nodes[node] = branch[0]
+        self.nodes = np.concatenate([self.nodes, branch[1:]])
+
+
+@dataclass
+class BoostedModel:
+    cols: tuple[str, ...]
+    edges: list[np.ndarray]
+    trees: list[Tree] = field(default_factory=list)
+    gains: list[np.ndarray] = field(default_factory=list)
+
+    def predict(self, values: pd.DataFrame) -> np.ndarray:
+        bins = _binned(values, self.cols, self.edges)
+        return sum((t.values(bins) for t in self.trees), np.zeros(len(bins)))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return MeanModel([self]).transform(df)
+
+    @property
+    def importances(self) -> np.ndarray:
+        """Each column's share of the gain, averaged over the trees that split."""
+        shares = [g / g.sum() for g in self.gains if g.sum() > 0]
+        return np.mean(shares, axis=0) if shares else np.zeros(len(self.cols))
+
+
+@dataclass
+class MeanModel:
+    """Mean prediction of several fitted models on the same columns."""
+    members: list[BoostedModel]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        shared = df.sparkSession.sparkContext.broadcast(self.members)
+        cols = list(self.members[0].cols)
+
+        @F.pandas_udf("double")
+        def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            for batch in batches:
+                values = pd.concat(batch, axis=1, keys=cols)
+                yield pd.Series(np.mean([m.predict(values) for m in shared.value], axis=0))
+
+        return df.withColumn(PREDICTION, predict(*[F.col(c).cast("double") for c in cols]))
+
+
+def bootstrap_count(id_col: Column, share: float, seed: int) -> Column:
+    """How often a row is drawn into a with-replacement sample: Poisson, fixed by its id."""
+    uniform = F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    below, count = 0.0, F.lit(0)
+    for k in range(12):
+        below += math.exp(-share) * share ** k / math.factorial(k)
+        count = count + (uniform >= below).cast("int")
+    return count
+
+
+def _binned(values: pd.DataFrame, cols, edges) -> np.ndarray:
+    """Bin numbers, one column each; null and NaN fall in the last bin."""
+    out = np.empty((len(values), len(cols)), np.uint8)
+    for j, (col, cuts) in enumerate(zip(cols, edges)):
+        out[:, j] = np.searchsorted(cuts, values[col].to_numpy(dtype=float), side="left")
+    return out
+
+
+def _edges(frame: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
+    """Upper bounds of each column's bins, at its quantiles."""
+    shares = [i / MAX_BINS for i in range(MAX_BINS + 1)]
+    found = frame.select(*[F.col(c).cast("double") for c in cols]) \
+        .approxQuantile(cols, shares, 0.1 / MAX_BINS)
+    return {c: np.unique(q)[:-1] for c, q in zip(cols, found)}
+
+
+def _rounded(residual: np.ndarray) -> np.ndarray:
+    return np.rint(residual / STEP) * STEP
+
+
+def _first_state(frame: DataFrame, fits: dict[int, BoostedFit], models) -> DataFrame:
+    """One row per fit and batch of rows: bins, weights and labels as packed arrays."""
+    cols = sorted({c for f in fits.values() for c in f.cols})
+    counts = sorted({f.rows for f in fits.values()})
+    edges = {i: models[i].edges for i in fits}
+
+    def pack(batches):
+        for pdf in batches:
+            label = _rounded(pdf[LABEL].to_numpy(dtype=float))
+            out = []
+            for i, fit in fits.items():
+                weight = pdf[fit.rows].to_numpy()
+                used = weight > 0
+                bins = _binned(pdf[used], fit.cols, edges[i])
+                out.append((i, bins.tobytes(), weight[used].astype(np.uint8).tobytes(),
+                            label[used].tobytes()))
+            yield pd.DataFrame(out, columns=["fit", "bins", "weight", "residual"])
+
+    return frame.select(*[F.col(c).cast("double") for c in cols], F.col(LABEL).cast("double"),
+                        *[F.col(c).cast("int") for c in counts]) \
+        .where(F.col(LABEL).isNotNull()).mapInPandas(pack, STATE)
+
+
+def _unpacked(row: dict, width: int, waiting: list[Tree]):
+    """Bins, weights and residuals of a state row, less the trees it has not seen yet."""
+    bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, width)
+    residual = np.frombuffer(row["residual"])
+    for tree in waiting:
+        residual = _rounded(residual - tree.values(bins))
+    return bins, np.frombuffer(row["weight"], np.uint8), residual
+
+
+def _map_rows(df: DataFrame, run, schema: str) -> DataFrame:
+    """Apply ``run`` (an iterator of dicts to an iterator of tuples) in every task."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    arrow = pa.schema([(n, pa.int32() if c.endswith("int") else pa.binary())
+                       for n, c in zip(names, schema.split(", "))])
+
+    def batches(source):
+        for row in run(r for batch in source for r in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row))], arrow)
+
+    return df.mapInArrow(batches, schema)
+
+
+def _updated(state: DataFrame, waiting: dict[int, tuple[int, list[Tree]]]) -> DataFrame:
+    """The state of the unfinished fits with the waiting trees taken off the residuals."""
+    def run(rows):
+        for row in rows:
+            if row["fit"] in waiting:
+                residual = _unpacked(row, *waiting[row["fit"]])[2]
+                yield row["fit"], row["bins"], row["weight"], residual.tobytes()
+    return _map_rows(state, run, STATE)
+
+
+@dataclass
+class _Level:
+    """What tasks need to know to take one fit a level further."""
+    fit: BoostedFit
+    waiting: list[Tree]
+    tree: Tree
+    large: np.ndarray     # nodes to split by sums
+    small: np.ndarray     # nodes to grow to the end
+    offsets: np.ndarray   # first cell of each column; the last entry is the cells of a node
+    levels_left: int
+
+
+def _added_up(parts):
+    cells, counts, sums = (np.concatenate(p) for p in zip(*parts))
+    cells, place = np.unique(cells, return_inverse=True)
+    return cells, np.bincount(place, counts), np.bincount(place, sums)
+
+
+def _cell_sums(slot, bins, weight, residual, offsets):
+    """(cells, counts, sums) of the rows, a cell being a bin of a column of a node."""
+    cell = (slot[:, None] * offsets[-1] + offsets[:-1] + bins).ravel()
+    columns = bins.shape[1]
+    return cell, np.repeat(weight.astype(float), columns), np.repeat(weight * residual, columns)
+
+
+def _runs(keys: np.ndarray):
+    """(key, start, end) of each run of equal keys."""
+    found, starts = np.unique(keys, return_index=True)
+    return zip(found.tolist(), starts, [*starts[1:], len(keys)])
+
+
+def _sum_cells(levels: dict[int, _Level]):
+    """Task function: sums of large nodes, combined within the task, and rows of small ones."""
+    def packed(fit, parts):
+        cells, counts, sums = _added_up(parts)
+        for group, a, b in _runs(cells // (NODES_IN_GROUP * levels[fit].offsets[-1])):
+            yield fit, group, cells[a:b].tobytes(), counts[a:b].tobytes(), sums[a:b].tobytes()
+
+    def run(rows):
+        current, parts = None, []
+        for row in rows:
+            level = levels.get(row["fit"])
+            if level is None:
+                continue
+            if row["fit"] != current and parts:
+                yield from packed(current, parts)
+                parts = []
+            current = row["fit"]
+            bins, weight, residual = _unpacked(row, len(level.offsets) - 1, level.waiting)
+            slots = np.full(len(level.tree.nodes), len(level.large))
+            slots[level.large] = np.arange(len(level.large))
+            slots[level.small] = -1 - np.arange(len(level.small))
+            slot = slots[level.tree.leaf(bins)]
+            order = np.argsort(slot, kind="stable")
+            order = order[:np.searchsorted(slot[order], 0)]
+            for key, a, b in _runs(slot[order]) if len(order) else ():
+                at = order[a:b]
+                yield current, key, bins[at].tobytes(), weight[at].tobytes(), residual[at].tobytes()
+            kept = (slot >= 0) & (slot < len(level.large))
+            if kept.any():
+                parts.append(_added_up([_cell_sums(slot[kept], bins[kept], weight[kept],
+                                                   residual[kept], level.offsets)]))
+            if len(parts) >= 16:
+                parts = [_added_up(parts)]
+        if parts:
+            yield from packed(current, parts)
+    return run
+
+
+def best_splits(counts: np.ndarray, sums: np.ndarray, offsets: np.ndarray,
+                min_leaf: int) -> np.ndarray:
+    """The split of each node (a row) that lowers the squared error most.
+
+    Ties go to the first column, then the lowest cut; column -1: no split.
+    """
+    column = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    n = counts[:, :offsets[1]].sum(axis=1)
+    total = sums[:, :offsets[1]].sum(axis=1)
+    # Every column's bins add up to the node's totals, so one running sum serves all.
+    left_n = np.cumsum(counts, axis=1) - column * n[:, None]
+    left = np.cumsum(sums, axis=1) - column * total[:, None]
+    right_n, right = n[:, None] - left_n, total[:, None] - left
+    allowed = (left_n >= max(min_leaf, 1)) & (right_n >= max(min_leaf, 1))
+    gain = np.where(allowed, left ** 2 / np.maximum(left_n, 1) + right ** 2
+                    / np.maximum(right_n, 1) - (total ** 2 / np.maximum(n, 1))[:, None], 0.0)
+    best = gain.argmax(axis=1)
+    row = np.arange(len(best))
+    out = np.empty(len(best), SPLIT)
+    out["gain"] = gain[row, best]
+    out["column"] = np.where(out["gain"] > 1e-9, column[best], -1)
+    out["cut"] = best - offsets[column[best]]
+    out["count"], out["total"] = n, total
+    out["left_count"], out["left_total"] = left_n[row, best], left[row, best]
+    return out
+
+
+def grow_branch(bins, weight, residual, offsets, levels: int, fit: BoostedFit):
+    """Grow the tree of these rows to its end; returns it and its gain by column."""
+    tree, gains = Tree(), np.zeros(bins.shape[1])
+    tree.nodes["value"][0] = fit.rate * (weight * residual).sum() / weight.sum()
+    nodes = np.zeros(1, np.int32)
+    while len(nodes) and tree.levels < levels:
+        slots = np.full(len(tree.nodes), len(nodes))
+        slots[nodes] = np.arange(len(nodes))
+        slot = slots[tree.leaf(bins)]
+        found = []
+        for first in range(0, len(nodes), NODES_IN_GROUP):
+            size = min(NODES_IN_GROUP, len(nodes) - first)
+            at = (slot >= first) & (slot < first + size)
+            cell, count, total = _cell_sums(slot[at] - first, bins[at], weight[at],
+                                            residual[at], offsets)
+            shape, cells = (size, offsets[-1]), size * offsets[-1]
+            found.append(best_splits(np.bincount(cell, count, cells).reshape(shape),
+                                     np.bincount(cell, total, cells).reshape(shape),
+                                     offsets, fit.min_leaf))
+        found = np.concatenate(found)
+        used = found[found["column"] >= 0]
+        np.add.at(gains, used["column"], used["gain"])
+        children, count = tree.split(nodes, found, fit.rate)
+        tree.levels += len(children) > 0
+        nodes = children[count >= max(2 * fit.min_leaf, 2)]
+    return tree, gains
+
+
+def _find_splits(shapes: dict[int, tuple[BoostedFit, int, np.ndarray, int]]):
+    """Task function: splits of each node group, and the branch of each small node."""
+    def branch(key, rows):
+        fit, _, offsets, levels = shapes[key[0]]
+        bins = np.frombuffer(b"".join(r["cells"] for r in rows), np.uint8)
+        tree, gains = grow_branch(
+            bins.reshape(-1, len(offsets) - 1),
+            np.frombuffer(b"".join(r["counts"] for r in rows), np.uint8),
+            np.frombuffer(b"".join(r["sums"] for r in rows)), offsets, levels, fit)
+        return *key, tree.nodes.tobytes(), gains.tobytes(), tree.levels
+
+    def group(key, rows):
+        fit, nodes, offsets, _ = shapes[key[0]]
+        first = key[1] * NODES_IN_GROUP
+        shape = (min(NODES_IN_GROUP, nodes - first), offsets[-1])
+        counts, sums = np.zeros(shape), np.zeros(shape)
+        for row in rows:
+            cells = np.frombuffer(row["cells"], np.int64) - first * offsets[-1]
+            counts.reshape(-1)[cells] += np.frombuffer(row["counts"])
+            sums.reshape(-1)[cells] += np.frombuffer(row["sums"])
+        return *key, best_splits(counts, sums, offsets, fit.min_leaf).tobytes(), None, None
+
+    def run(rows):
+        for key, same in groupby(rows, key=lambda r: (r["fit"], r["node_group"])):
+            yield branch(key, list(same)) if key[1] < 0 else group(key, same)
+    return run
+
+
+class _Growth:
+    """The trees of one fit.  The first is a single leaf, the mean label."""
+
+    def __init__(self, fit: BoostedFit, model: BoostedModel):
+        self.fit, self.model = fit, model
+        widths = [len(e) + 1 for e in model.edges]
+        self.offsets = np.concatenate([[0], np.cumsum(widths)]).astype(np.int64)
+        self.waiting: list[Tree] = []
+        self.done = False
+        self.rows = math.inf
+        self._start()
+
+    def _start(self):
+        self.tree, self.level = Tree(), 0
+        self.gain = np.zeros(len(self.fit.cols))
+        self._next(np.zeros(1, np.int32), np.array([self.rows]))
+
+    def _next(self, nodes, counts):
+        self.large, self.small = nodes[counts > BRANCH_ROWS], nodes[counts <= BRANCH_ROWS]
+
+    def task(self) -> _Level:
+        return _Level(self.fit, self.waiting, self.tree, self.large, self.small, self.offsets,
+                      self.fit.depth - self.level)
+
+    def extend(self, found: dict) -> None:
+        """Add the splits and branches found; finish the tree when no node is left."""
+        tree, fit = self.tree, self.fit
+        first = not self.model.trees
+        for i, node in enumerate(self.small):
+            row = found[-1 - i]
+            tree.graft(node, np.frombuffer(row.found, NODE))
+            tree.levels = max(tree.levels, self.level + row.levels)
+            self.gain += np.frombuffer(row.gains)
+        children = counts = np.zeros(0, np.int32)
+        if len(self.large):
+            groups = range(math.ceil(len(self.large) / NODES_IN_GROUP))
+            splits = np.concatenate([np.frombuffer(found[g].found, SPLIT) for g in groups])
+            if self.level == 0:
+                self.rows = splits["count"][0]
+                tree.nodes["value"][0] = (1.0 if first else fit.rate) * \
+                    splits["total"][0] / self.rows
+            if not first:
+                used = splits[splits["column"] >= 0]
+                np.add.at(self.gain, used["column"], used["gain"])
+                children, counts = tree.split(self.large, splits, fit.rate)
+        self.level += 1
+        tree.levels = max(tree.levels, self.level if len(children) else 0)
+        more = counts >= max(2 * fit.min_leaf, 2)
+        if self.level < fit.depth and more.any():
+            self._next(children[more], counts[more])
+            return
+        self.model.trees.append(tree)
+        self.model.gains.append(self.gain)
+        self.waiting = [*self.waiting, tree]
+        # A tree without a split leaves the residuals as they are: so would all later ones.
+        self.done = len(self.model.trees) > fit.rounds or (not first and tree.levels == 0)
+        self._start()
+
+
+def fit_boosted(frames: list[DataFrame], fits: list[BoostedFit]) -> list[BoostedModel]:
+    """Fit all of ``fits``, each on the rows its count column names in its frame.
+
+    Rows without a label are left out.  A fit without rows raises ValueError.
+    """
+    spark = frames[0].sparkSession
+    models: list[BoostedModel] = []
+    edges = [_edges(frame, sorted({c for f in fits if f.frame == k for c in f.cols}))
+             for k, frame in enumerate(frames)]
+    for fit in fits:
+        models.append(BoostedModel(fit.cols, [edges[fit.frame][c] for c in fit.cols]))
+    state = rows = None
+    for k, frame in enumerate(frames):
+        own = {i: f for i, f in enumerate(fits) if f.frame == k}
+        part = _first_state(frame, own, models)
+        state = part if state is None else state.unionByName(part)
+        rows = (rows or 0) + frame.count() * len(own)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(min(cores, len(fits)), math.ceil(rows / ROWS_PER_TASK))
+    saved = _Residuals(spark)
+    saved.write(state.repartition(tasks, "fit", F.xxhash64("bins")).sortWithinPartitions("fit"))
+    growing = {i: _Growth(f, models[i]) for i, f in enumerate(fits)}
+    passes = 0
+    while growing:
+        if passes and passes % PASSES_PER_SAVE == 0:
+            saved.write(_updated(saved.table, {i: (len(g.fit.cols), g.waiting)
+                                               for i, g in growing.items()}))
+            for g in growing.values():
+                g.waiting = []
+        _grow_one_level(saved.table, growing, cores)
+        growing = {i: g for i, g in growing.items() if not g.done}
+        passes += 1
+    saved.close()
+    return models
+
+
+def _grow_one_level(state: DataFrame, growing: dict[int, _Growth], cores: int) -> None:
+    levels = {i: g.task() for i, g in growing.items()}
+    shapes = {i: (v.fit, len(v.large), v.offsets, v.levels_left) for i, v in levels.items()}
+    keys = sum(math.ceil(len(v.large) / NODES_IN_GROUP) + len(v.small) for v in levels.values())
+    sums = _map_rows(state, _sum_cells(levels), SUMS) \
+        .repartition(min(cores, keys), "fit", "node_group") \
+        .sortWithinPartitions("fit", "node_group")
+    found: dict[int, dict] = {i: {} for i in growing}
+    for row in _map_rows(sums, _find_splits(shapes), SPLITS).collect():
+        found[row.fit][row.node_group] = row
+    for i, growth in growing.items():
+        if not found[i]:
+            raise ValueError(f"no rows to fit in column {growth.fit.rows!r}")
+        growth.extend(found[i])
+
+
+class _Residuals:
+    """The packed rows of all fits, written every few passes to cut the lineage."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.root = spark, scratch_path(spark, "boosting")
+        self.table: DataFrame | None = None
+        self.path: str | None = None
+
+    def write(self, state: DataFrame) -> None:
+        path = f"{self.root}/{uuid.uuid4().hex}"
+        state.write.parquet(path)
+        self.close()
+        self.path, self.table = path, self.spark.read.schema(STATE).parquet(path).persist()
+
+    def close(self) -> None:
+        if self.table is not None:
+            self.table.unpersist()
+            delete_folder(self.spark, self.path)
+
+
+def left_out_errors(frames: list[DataFrame], fits: list[BoostedFit],
+                    models: list[BoostedModel]) -> list[tuple[int, float | None]]:
+    """(rows, RMSE) of each model on the rows its fit left out, one pass per frame."""
+    out: dict[int, tuple[int, float | None]] = {i: (0, None) for i in range(len(fits))}
+    for k, frame in enumerate(frames):
+        own = {i: f for i, f in enumerate(fits) if f.frame == k}
+        shared = frame.sparkSession.sparkContext.broadcast({i: models[i] for i in own})
+
+        def run(batches, own=own, shared=shared):
+            for pdf in batches:
+                sums = []
+                for i, fit in own.items():
+                    rest = pdf[pdf[fit.rows] == 0]
+                    error = rest[LABEL].to_numpy(dtype=float) - shared.value[i].predict(rest)
+                    sums.append((i, len(rest), float(error @ error)))
+                yield pd.DataFrame(sums, columns=["fit", "n", "error"])
+
+        cols = sorted({c for f in own.values() for c in (*f.cols, f.rows)})
+        spread = frame.where(F.col(LABEL).isNotNull()).select(LABEL, *cols)
+        for row in spread.mapInPandas(run, "fit int, n long, error double") \
+                .groupBy("fit").agg(F.sum("n").alias("n"), F.sum("error").alias("e")).collect():
+            out[row.fit] = (row.n, math.sqrt(row.e / row.n) if row.n else None)
+        shared.destroy()
+    return [out[i] for i in range(len(fits))]
+
+
+@dataclass
+class Boosting:
+    """One boosted model as an estimator: ``fit(df)`` uses every labelled row."""
+    cols: list[str]
+    params: dict = field(default_factory=dict)
+
+    def fit(self, df: DataFrame) -> BoostedModel:
+        one = BoostedFit(tuple(self.cols), "_all_rows", **fit_parameters(**self.params))
+        return fit_boosted([df.withColumn("_all_rows", F.lit(1))], [one])[0]
+
+
+@dataclass
+class Bagging:
+    """Mean of ``n_estimators`` members, each fitted on a with-replacement sample."""
+    cols: list[str]
+    n_estimators: int = 45
+    max_samples: float = 0.1
+    seed: int = 42
+    params: dict = field(default_factory=dict)
+
+    def fit(self, df: DataFrame) -> MeanModel:
+        return self.fit_each([df])[0]
+
+    def fit_each(self, frames: list[DataFrame]) -> list[MeanModel]:
+        """One bagged model per frame; all members of all of them share the passes."""
+        names = [f"_bag_{i}" for i in range(self.n_estimators)]
+        drawn = [df.select("*", *[bootstrap_count(F.col("id"), self.max_samples, self.seed + i)
+                                  .alias(name) for i, name in enumerate(names)]) for df in frames]
+        fits = [BoostedFit(tuple(self.cols), name, k, **fit_parameters(**self.params))
+                for k in range(len(frames)) for name in names]
+        models = fit_boosted(drawn, fits)
+        n = self.n_estimators
+        return [MeanModel(models[k * n:(k + 1) * n]) for k in range(len(frames))]

@@ -55,3 +55,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         raise RuntimeError(
             "no output folder given and spark.checkpoint.dir is not set")
     return f"{root.rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,0 +1,49 @@
+"""Boosted fits in shared passes: against brute force, and alike however rows lie."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from shelfrank.operators import shared_boosting as B
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    rng = np.random.default_rng(7)
+    a, b = rng.integers(0, 9, 400), rng.random(400)
+    y = 1 + (a > 4) + b * (a % 2) + rng.normal(0, 0.1, 400)
+    table = [(i, float(a[i]), float(b[i]), float(y[i]), int(i % 5 != 0)) for i in range(400)]
+    return spark.createDataFrame(table, "id long, a double, b double, relevance double, used int")
+
+
+def test_first_split_equals_brute_force():
+    rng = np.random.default_rng(1)
+    bins, residual = rng.integers(0, 6, (80, 2)).astype(np.uint8), rng.integers(-9, 9, 80) / 8
+    tree, _ = B.grow_branch(bins, np.ones(80, np.uint8), residual, np.array([0, 6, 12]), 1,
+                            B.BoostedFit(("a", "b"), "used", min_leaf=5))
+    errors = {}
+    for column in range(2):
+        for cut in range(5):
+            left = bins[:, column] <= cut
+            if 5 <= left.sum() <= 75:
+                errors[column, cut] = residual[left].var() * left.sum() + \
+                    residual[~left].var() * (~left).sum()
+    assert (tree.nodes["column"][0], tree.nodes["cut"][0]) == min(errors, key=errors.get)
+
+
+def test_same_trees_by_branches_and_by_sums(rows, monkeypatch):
+    fits = [B.BoostedFit(("a", "b"), "used", rounds=2, depth=3, min_leaf=3)]
+    whole = B.fit_boosted([rows], fits)[0]
+    monkeypatch.setattr(B, "BRANCH_ROWS", 60)
+    split = B.fit_boosted([rows.repartition(3)], fits)[0]
+    values = rows.toPandas()
+    assert np.allclose(whole.predict(values), split.predict(values), atol=1e-5)
+    (n, error), = B.left_out_errors([rows], fits, [whole])
+    rest = values[values.used == 0]
+    assert n == len(rest)
+    assert error == pytest.approx(np.sqrt(np.mean((rest.relevance - whole.predict(rest)) ** 2)))
+
+
+def test_a_fit_without_rows_fails(rows):
+    with pytest.raises(ValueError):
+        B.fit_boosted([rows.withColumn("none", F.lit(0))], [B.BoostedFit(("a",), "none")])
