@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfrank.operators.models import LABEL, PREDICTION
+from shelfrank.operators.models import BOOSTED, LABEL, PREDICTION, learner
+from shelfrank.operators.shared_boosting import (
+    BoostedFit, fit_boosted, fit_parameters, left_out_errors,
+)
 from shelfrank.operators.splits import fold_of, holdout_flag
 
 FOLD_SCORES = T.StructType([
@@ -87,6 +90,35 @@ def fold_scores(make_estimator, graded: DataFrame, seed: int = 42, k: int = 5,
     return fold_scores_many([make_estimator], graded, seed, k, parallelism)[0]
 
 
+def score_candidates(matrix: DataFrame, candidates, seed: int = 42, k: int = 5,
+                     holdout: bool = True) -> list[tuple[float | None, DataFrame]]:
+    """(holdout RMSE, fold-score table) of each (learner name, columns, parameters).
+
+    Boosted candidates share their passes over the data; forests are fitted
+    concurrently.  Without ``holdout`` the first value is None.
+    """
+    spark = matrix.sparkSession
+    out: list = [None] * len(candidates)
+    parts = ([("_fit_part", ~F.col("holdout"))] if holdout else []) + \
+        [(f"_not_fold_{f}", F.col("fold") != f) for f in range(k)]
+    frame = with_folds(with_split(matrix, seed), seed, k) \
+        .select("*", *[used.cast("int").alias(name) for name, used in parts])
+    boosted = [i for i, c in enumerate(candidates) if c[0] in BOOSTED]
+    fits = [BoostedFit(tuple(cols), part, **fit_parameters(**{**BOOSTED[name], **(params or {})}))
+            for name, cols, params in (candidates[i] for i in boosted) for part, _ in parts]
+    errors = left_out_errors([frame], fits, fit_boosted([frame], fits)) if fits else []
+    for place, i in enumerate(boosted):
+        own = errors[place * len(parts):(place + 1) * len(parts)]
+        folds = [(f, n, value) for f, (n, value) in enumerate(own[-k:])]
+        out[i] = (own[0][1] if holdout else None, spark.createDataFrame(folds, FOLD_SCORES))
+    others = [i for i in range(len(candidates)) if i not in boosted]
+    if others:
+        makers = [lambda c=candidates[i]: learner(*c) for i in others]
+        for i, make, folds in zip(others, makers, fold_scores_many(makers, matrix, seed, k)):
+            out[i] = (rmse(fit_holdout(make(), matrix, seed)[1]) if holdout else None, folds)
+    return out
+
+
 def summarize_folds(scores: DataFrame) -> tuple[float, float]:
     """(mean, population deviation) of the fold RMSE."""
     row = scores.agg(F.avg("rmse"), F.stddev_pop("rmse")).first()

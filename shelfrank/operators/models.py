@@ -2,9 +2,8 @@
 
 * boosted trees, forests and binned boosting are MLlib estimators with the
   parameter mapping fixed here;
-* bagging fits its members concurrently (one Spark job stream per member, as
-  ``CrossValidator(parallelism=...)`` does) and averages their predictions in
-  one projection;
+* bagging and the boosted learners of searches fit all their members, folds and
+  feature sets in shared passes (``shared_boosting``);
 * kernel regression approximates the RBF kernel with random Fourier features
   (Rahimi and Recht, 2007) and fits the epsilon-insensitive loss by distributed
   gradient aggregation: every iteration is one pass whose per-partition
@@ -17,7 +16,6 @@ DataFrame with the feature columns, the label ``relevance`` and ``id``.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,8 +26,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LABEL = "relevance"
-PREDICTION = "prediction"
+from shelfrank.operators.shared_boosting import LABEL, PREDICTION, Bagging, Boosting
+
 
 
 def scale_columns(df: DataFrame, cols, fit_rows: Column | None = None) -> DataFrame:
@@ -104,59 +102,27 @@ def random_forest(cols, **params) -> Pipeline:
         bootstrap=True, **p)])
 
 
-def sweep_boosting(cols, **params) -> Pipeline:
-    """The sweep's default learner: 100 boosted trees of depth 7, seed 42."""
-    p = {"n_estimators": 100, "max_depth": 7, "seed": 42}
-    p.update(params)
-    return gradient_boosting(cols, **p)
-
-
-def fit_all(estimators, frames, parallelism: int = 8):
-    """Fit estimator i on frame i, concurrently; returns the fitted models."""
-    pairs = list(zip(estimators, frames))
-    if len(pairs) <= 1:
-        return [e.fit(f) for e, f in pairs]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(pairs))) as pool:
-        return list(pool.map(lambda ef: ef[0].fit(ef[1]), pairs))
-
-
-@dataclass
-class BaggedModel:
-    members: list
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        out = df
-        names = []
-        for i, m in enumerate(self.members):
-            name = f"_member_{i}"
-            out = m.transform(out).withColumnRenamed(PREDICTION, name).drop("features")
-            names.append(name)
-        mean = sum((F.col(n) for n in names), F.lit(0.0)) / F.lit(float(len(names)))
-        return out.withColumn(PREDICTION, mean).drop(*names)
-
+# Boosted learners whose fits share passes, with their default parameters.
+BOOSTED = {
+    "gradient_boosting": {"n_estimators": 100, "max_depth": 7, "min_samples_leaf": 1},
+    "hist_gradient_boosting": {"max_iter": 100, "max_depth": 6, "min_samples_leaf": 20},
+}
 
-@dataclass
-class Bagging:
-    """Mean of ``n_estimators`` members, each fitted on a with-replacement sample."""
-    make_member: object
-    n_estimators: int = 45
-    max_samples: float = 0.1
-    seed: int = 42
-    parallelism: int = 8
 
-    def fit(self, df: DataFrame) -> BaggedModel:
-        samples = [df.sample(withReplacement=True, fraction=self.max_samples,
-                             seed=self.seed + i) for i in range(self.n_estimators)]
-        members = [self.make_member(self.seed + i) for i in range(self.n_estimators)]
-        return BaggedModel(fit_all(members, samples, self.parallelism))
+def learner(name: str, cols, params: dict | None = None):
+    """An estimator by name: a boosted learner or the random forest."""
+    if name in BOOSTED:
+        return Boosting(list(cols), {**BOOSTED[name], **(params or {})})
+    if name != "random_forest":
+        raise ValueError(f"unknown learner {name!r}")
+    return random_forest(cols, **(params or {}))
 
 
 def bagging(cols, n_estimators: int = 45, max_samples: float = 0.1, seed: int = 42,
             **member_params) -> Bagging:
-    """Bagged binned boosting, the baseline learner."""
-    def member(s):
-        return hist_gradient_boosting(cols, **{**member_params, "seed": s})
-    return Bagging(member, n_estimators, max_samples, seed)
+    """Bagged binned boosting, the baseline learner: 100 rounds, depth 6 a member."""
+    return Bagging(list(cols), n_estimators, max_samples, seed,
+                   {"max_iter": 100, "min_samples_leaf": 20, **member_params})
 
 
 # --- kernel regression --------------------------------------------------------

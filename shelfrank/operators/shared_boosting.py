@@ -139,15 +139,15 @@ class MeanModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         shared = df.sparkSession.sparkContext.broadcast(self.members)
-        cols = list(self.members[0].cols)
+        cols = self.members[0].cols
 
         @F.pandas_udf("double")
-        def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-            for batch in batches:
-                values = pd.concat(batch, axis=1, keys=cols)
+        def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            for values in batches:
                 yield pd.Series(np.mean([m.predict(values) for m in shared.value], axis=0))
 
-        return df.withColumn(PREDICTION, predict(*[F.col(c).cast("double") for c in cols]))
+        return df.withColumn(PREDICTION, predict(
+            F.struct(*[F.col(c).cast("double").alias(c) for c in cols])))
 
 
 def bootstrap_count(id_col: Column, share: float, seed: int) -> Column:

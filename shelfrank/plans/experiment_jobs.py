@@ -2,17 +2,15 @@
 
 A sweep builds one wide matrix per stemming variant holding the union of the
 families its sets need, materializes it once, and evaluates every set as a
-column projection of that table (holdout fit plus k-fold CV, fits submitted
-concurrently).  Nothing is rebuilt per set.
+column projection of that table (holdout fit plus k-fold CV, all in shared
+passes).  Nothing is rebuilt per set.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
 import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +19,11 @@ from pyspark.sql import types as T
 
 from shelfrank.operators import models as M
 from shelfrank.operators import results as R
-from shelfrank.operators.evaluation import fit_holdout, fold_scores, rmse, summarize_folds
+from shelfrank.operators.evaluation import score_candidates, summarize_folds
 from shelfrank.operators.features import ALL_FAMILIES
 from shelfrank.operators.matrix import feature_columns, feature_matrix, validate_feature_set
 from shelfrank.plans.model_jobs import (
-    WITH_TFIDF, fitting_table, stem_variants, tuned_state,
+    fitting_table, stem_variants, tuned_state,
 )
 from shelfrank.session import scratch_path
 from shelfrank.sources.csv_files import write_predictions
@@ -112,44 +110,28 @@ def wide_matrix(spark, data_dir, families, stem: bool, graded_only: bool = True)
     return table, time.perf_counter() - started
 
 
-def evaluate_set(matrix: DataFrame, families, model_params: dict | None, seed: int = 42):
-    """(rmse_split, rmse_cv, rmse_std, fit seconds) of one set on a wide matrix."""
-    cols = feature_columns(families)
-    params = model_params or {}
-
-    def make():
-        return M.sweep_boosting(cols, **params)
-
-    started = time.perf_counter()
-    _, predictions, _ = fit_holdout(make(), matrix, seed)
-    split = rmse(predictions)
-    cv_mean, cv_std = summarize_folds(fold_scores(make, matrix, seed, 5))
-    return split, cv_mean, cv_std, time.perf_counter() - started
-
-
 def sweep(spark: SparkSession, data_dir: str, feature_sets, stem_mode: str = "both",
-          model_params: dict | None = None, parallelism: int = 4,
-          on_result=None) -> list[tuple]:
+          model_params: dict | None = None, learner: str = "gradient_boosting",
+          on_rows=None) -> list[tuple]:
     """Evaluate feature sets per stemming variant; one wide matrix per variant.
 
-    ``on_result(row)`` is called as each row completes (used to append results
-    durably); the rows are also returned.
+    All sets of a variant are fitted together, so each is given its share of the
+    time.  ``on_rows(rows)`` is called as each variant completes (used to append
+    results durably); the rows are also returned.
     """
     feature_sets = [validate_feature_set(s) for s in feature_sets]
     rows = []
     for stem in stem_variants(stem_mode):
-        matrix, build_s = wide_matrix(spark, data_dir, _union_families(feature_sets), stem)
-        share = build_s / max(len(feature_sets), 1)
-
-        def run(fams, matrix=matrix, stem=stem, share=share):
-            split, cv, std, fit_s = evaluate_set(matrix, fams, model_params)
-            row = (list(fams), len(fams), stem, split, cv, std, fit_s + share)
-            if on_result is not None:
-                on_result(row)
-            return row
-
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(feature_sets)))) as pool:
-            rows.extend(pool.map(run, feature_sets))
+        started = time.perf_counter()
+        matrix, _ = wide_matrix(spark, data_dir, _union_families(feature_sets), stem)
+        scores = score_candidates(matrix, [(learner, feature_columns(s), model_params)
+                                           for s in feature_sets])
+        share = (time.perf_counter() - started) / max(len(feature_sets), 1)
+        done = [(list(s), len(s), stem, split, *summarize_folds(folds), share)
+                for s, (split, folds) in zip(feature_sets, scores)]
+        if on_rows is not None:
+            on_rows(done)
+        rows.extend(done)
     return rows
 
 
@@ -160,8 +142,8 @@ def _sweep_frame(spark, rows) -> DataFrame:
 def feature_sweep(spark: SparkSession, data_dir: str, feature_sets=None,
                   stem_mode: str = "both", model_params: dict | None = None,
                   out_dir: str | None = None) -> DataFrame:
-    """Sweep feature sets (the three smallest presets unless given); write results."""
-    sets = feature_sets or [PRESETS["baseline"], PRESETS["core_3"], PRESETS["tfidf_3a"]]
+    """Sweep feature sets (all presets unless given); write results."""
+    sets = feature_sets or list(PRESETS.values())
     frame = _sweep_frame(spark, sweep(spark, data_dir, sets, stem_mode, model_params))
     out = out_dir or scratch_path(spark, "feature_sweep")
     frame.write.mode("overwrite").parquet(out)
@@ -169,28 +151,29 @@ def feature_sweep(spark: SparkSession, data_dir: str, feature_sets=None,
 
 
 def add_one_benchmark(spark: SparkSession, data_dir: str, stem_mode: str = "both",
-                      model_params: dict | None = None) -> DataFrame:
+                      model_params: dict | None = None,
+                      learner: str = "gradient_boosting") -> DataFrame:
     """The seven-family base set alone and with each of three added families."""
     base = PRESETS["no_tfidf_7"]
     sets = [base] + [base + [extra] for extra in
                      ("edit_distance", "numeric_unit_consistency", "query_category_match")]
-    return _sweep_frame(spark, sweep(spark, data_dir, sets, stem_mode, model_params))
+    return _sweep_frame(spark, sweep(spark, data_dir, sets, stem_mode, model_params, learner))
 
 
 SEARCH_COLUMNS = ["features", "num_features", "stemming", "rmse_split", "rmse_cv", "rmse_std",
                   "train_time_s", "search_mode", "random_seed"]
 
 
-def feature_search(spark: SparkSession, data_dir: str, search_mode: str = "custom",
+def feature_search(spark: SparkSession, data_dir: str, search_mode: str = "default",
                    feature_sets=None, sample_size: int = 30, random_seed: int = 42,
                    stem_mode: str = "both", model_params: dict | None = None,
                    run_id: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Search feature sets, append each result durably, merge with saved results.
 
-    Every finished (set, variant) row is appended at once to the results table
-    under ``out_dir`` as its own file; a restarted search with the same
-    ``run_id`` and ``out_dir`` skips what is already there, so a stop loses at
-    most the sets in flight.  The output is the saved history plus all appended
+    The rows of a finished stemming variant are appended at once to the results
+    table under ``out_dir``; a restarted search with the same ``run_id`` and
+    ``out_dir`` skips what is already there, so a stop loses at most the variant
+    in flight.  The output is the saved history plus all appended
     rows, reduced to the newest row per merge key.
     """
     if search_mode == "default":
@@ -214,22 +197,17 @@ def feature_search(spark: SparkSession, data_dir: str, search_mode: str = "custo
         done = {(tuple(r["features"]), r["stemming"]) for r in
                 prior.select("features", "stemming").collect()}
 
-    lock = threading.Lock()
-
-    def append(row):
-        features, n, stem, split, cv, std, secs = row
-        record = (run_id, features, n, stem, split, cv, std, secs, search_mode,
-                  int(random_seed), dt.datetime.now(dt.timezone.utc))
-        # Sets finish on several threads; appends to one table go one at a time.
-        with lock:
-            spark.createDataFrame([record], history.schema) \
-                .coalesce(1).write.mode("append").parquet(appended)
+    def append(rows):
+        now = dt.datetime.now(dt.timezone.utc)
+        records = [(run_id, *row, search_mode, int(random_seed), now) for row in rows]
+        spark.createDataFrame(records, history.schema) \
+            .coalesce(1).write.mode("append").parquet(appended)
 
     for stem in stem_variants(stem_mode):
         todo = [s for s in sets if (tuple(s), stem) not in done]
         if todo:
             sweep(spark, data_dir, todo, "stemmed" if stem else "unstemmed", model_params,
-                  on_result=append)
+                  on_rows=append)
     new_rows = spark.read.schema(history.schema).parquet(appended)
     merged = R.merge_results(history.unionByName(new_rows))
     return merged.select(*SEARCH_COLUMNS)
@@ -239,11 +217,10 @@ def _tuned(spark, data_dir, n_iter: int, seed: int = 42):
     return tuned_state(spark, data_dir, n_iter, seed)[0]
 
 
-def _winner_estimator(tuning: DataFrame, cols):
+def _winner(tuning: DataFrame) -> tuple[str, dict]:
+    """Name and parameters of the selected finalist."""
     row = tuning.where("selected").first()
-    maker = M.hist_gradient_boosting if row["finalist"] == "hist_gradient_boosting" \
-        else M.random_forest
-    return maker(cols, **dict(row["best_params"])), row["finalist"], dict(row["best_params"])
+    return row["finalist"], dict(row["best_params"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str, stem: bool = True,
@@ -252,9 +229,10 @@ def feature_importance(spark: SparkSession, data_dir: str, stem: bool = True,
     tuning = tuning if tuning is not None else _tuned(spark, data_dir, n_iter)
     matrix, _ = wide_matrix(spark, data_dir, ALL_FAMILIES, stem)
     cols = feature_columns(ALL_FAMILIES)
-    estimator, _, _ = _winner_estimator(tuning, cols)
-    model = estimator.fit(matrix)
-    weights = model.stages[-1].featureImportances.toArray().tolist()
+    name, params = _winner(tuning)
+    model = M.learner(name, cols, params).fit(matrix)
+    weights = model.importances if name in M.BOOSTED \
+        else model.stages[-1].featureImportances.toArray()
     rows = sorted(zip(cols, [float(w) for w in weights]), key=lambda r: (-r[1], r[0]))
     ranked = [(name, w, i + 1) for i, (name, w) in enumerate(rows)]
     return spark.createDataFrame(ranked, "feature string, importance double, rank int")
@@ -276,7 +254,8 @@ def best_set(spark, data_dir) -> tuple[list[str], bool]:
     return list(row["features"]), bool(row["stemming"])
 
 
-def fit_scoring_model(spark, data_dir, families, stem, model_params=None):
+def fit_scoring_model(spark, data_dir, families, stem, model_params=None,
+                      learner: str = "gradient_boosting"):
     """Fit the scoring model on all graded pairs; returns (model, idf state)."""
     from shelfrank.operators.features import stemmed_descriptions, stemmed_pairs
     from shelfrank.operators.tfidf import fit_idf
@@ -287,7 +266,7 @@ def fit_scoring_model(spark, data_dir, families, stem, model_params=None):
                                     stemmed_descriptions(desc, stem)))
     graded = fitting_table(feature_matrix(train, test.where(F.lit(False)), desc, attrs,
                                           families, stem, idf))
-    model = M.sweep_boosting(feature_columns(families), **(model_params or {})).fit(graded)
+    model = M.learner(learner, feature_columns(families), model_params).fit(graded)
     return model, idf
 
 
@@ -341,9 +320,9 @@ def run_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     comparison.write.mode("overwrite").option("header", True).csv(f"{out}/model_comparison")
     tuning = stage("tune", lambda: _tuned(spark, data_dir, n_iter).cache())
     tuning.write.mode("overwrite").json(f"{out}/tune_best_params")
-    _, finalist, params = _winner_estimator(tuning, feature_columns(WITH_TFIDF))
-    sets = sweep_sets or [PRESETS["baseline"], PRESETS["core_3"], PRESETS["tfidf_3a"]]
-    sweep_rows = stage("sweep", lambda: sweep(spark, data_dir, sets, stem_mode, None))
+    finalist, params = _winner(tuning)
+    sets = sweep_sets or list(PRESETS.values())
+    sweep_rows = stage("sweep", lambda: sweep(spark, data_dir, sets, stem_mode, params, finalist))
     sweep_frame = _sweep_frame(spark, sweep_rows)
     R.results_export(sweep_frame.withColumn("run_id", F.lit(run_id))
                      .withColumn("search_mode", F.lit("custom"))
@@ -354,11 +333,13 @@ def run_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     importance = stage("importance", lambda: feature_importance(
         spark, data_dir, best[2], tuning=tuning))
     importance.write.mode("overwrite").json(f"{out}/feature_importance")
-    model, idf = stage("fit_final", lambda: fit_scoring_model(spark, data_dir, best[0], best[2]))
+    model, idf = stage("fit_final", lambda: fit_scoring_model(
+        spark, data_dir, best[0], best[2], params, finalist))
     train, test, desc, attrs = _inputs(spark, data_dir)
     stage("score", lambda: write_predictions(
         score_pairs(model, test, train, desc, attrs, best[0], best[2], idf), f"{out}/submission"))
-    add_one = stage("add_one", lambda: add_one_benchmark(spark, data_dir, stem_mode))
+    add_one = stage("add_one", lambda: add_one_benchmark(
+        spark, data_dir, stem_mode, params, finalist))
     add_one.write.mode("overwrite").parquet(f"{out}/add_one_benchmark")
     return {
         "run_id": run_id, "out": out, "stages": stages, "baseline": baseline,

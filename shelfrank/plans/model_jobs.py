@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from shelfrank.operators import models as M
 from shelfrank.operators.evaluation import (
-    fit_holdout, fold_scores, fold_scores_many, paired_ttest as ttest, rmse, summarize_folds,
+    fit_holdout, fold_scores, paired_ttest as ttest, rmse, score_candidates, summarize_folds,
+    with_split,
 )
 from shelfrank.operators.matrix import feature_columns, feature_matrix
 from shelfrank.operators.neighbors import knn_predict, knn_predict_approx
@@ -103,7 +104,6 @@ def kernel_regression(spark, data_dir, **params):
 
 def _knn(spark, data_dir, approx: bool, k: int = 5):
     matrix = build_matrix(spark, data_dir, BASELINE)
-    from shelfrank.operators.evaluation import with_split
     split = with_split(matrix)
     cols = feature_columns(BASELINE)
     fit = split.where(~F.col("holdout"))
@@ -145,17 +145,22 @@ def evaluate_model(spark, data_dir, name: str = "gradient_boosting", **params):
 
 
 def baseline_run(spark, data_dir, stem_mode: str = "both", n_estimators: int = 45):
-    """Bagged binned boosting on query length and word overlap per variant."""
+    """Bagged binned boosting on query length and word overlap per variant.
+
+    The variants are fitted together; each is given its share of the time.
+    """
     schema = T.StructType([
         T.StructField("stemming", T.BooleanType()), T.StructField("rmse_split", T.DoubleType()),
         T.StructField("train_time_s", T.DoubleType()),
     ])
-    rows = []
-    for stem in stem_variants(stem_mode):
-        matrix = build_matrix(spark, data_dir, BASELINE, stem)
-        estimator = M.bagging(feature_columns(BASELINE), n_estimators=n_estimators)
-        _, predictions, seconds = fit_holdout(estimator, matrix)
-        rows.append((stem, rmse(predictions), seconds))
+    variants = stem_variants(stem_mode)
+    parts = [with_split(build_matrix(spark, data_dir, BASELINE, stem)) for stem in variants]
+    started = time.perf_counter()
+    models = M.bagging(feature_columns(BASELINE), n_estimators=n_estimators) \
+        .fit_each([part.where(~F.col("holdout")) for part in parts])
+    seconds = (time.perf_counter() - started) / len(variants)
+    rows = [(stem, rmse(model.transform(part.where(F.col("holdout")))), seconds)
+            for stem, model, part in zip(variants, models, parts)]
     return spark.createDataFrame(rows, schema)
 
 
@@ -183,7 +188,6 @@ def compare_models(spark, data_dir, families=None):
     for name, make in COMPARISON_MODELS.items():
         _, predictions, seconds = fit_holdout(make(cols), matrix)
         rows.append((name, rmse(predictions), seconds))
-    from shelfrank.operators.evaluation import with_split
     split = with_split(matrix)
     started = time.perf_counter()
     knn = knn_predict(split.where(~F.col("holdout")),
@@ -214,23 +218,20 @@ def draw_parameters(finalist: str, n_iter: int, seed: int) -> list[dict]:
     return draws
 
 
-FINALISTS = {"hist_gradient_boosting": M.hist_gradient_boosting,
-             "random_forest": M.random_forest}
+FINALISTS = ["hist_gradient_boosting", "random_forest"]
 
 
 def tune(matrix: DataFrame, cols, n_iter: int = 10, seed: int = 42, k: int = 5):
     """Per finalist: (best params, its CV RMSE, its fold-score table).
 
-    All draws of both finalists are scored on the same k folds in one pool of
-    concurrent fits; the best draw is the one with the lowest mean fold RMSE.
+    All draws of both finalists are scored on the same k folds; the best draw is
+    the one with the lowest mean fold RMSE.
     """
-    candidates = [(name, params) for name in FINALISTS
+    candidates = [(name, cols, params) for name in FINALISTS
                   for params in draw_parameters(name, n_iter, seed)]
-    makers = [lambda name=name, p=params: FINALISTS[name](cols, **p)
-              for name, params in candidates]
-    tables = fold_scores_many(makers, matrix, seed, k)
+    tables = [folds for _, folds in score_candidates(matrix, candidates, seed, k, holdout=False)]
     out = {}
-    for (name, params), scores in zip(candidates, tables):
+    for (name, _, params), scores in zip(candidates, tables):
         mean, _ = summarize_folds(scores)
         if name not in out or mean < out[name][1]:
             out[name] = (params, mean, scores)
