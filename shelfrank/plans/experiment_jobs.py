@@ -25,7 +25,7 @@ from shelfrank.operators.matrix import feature_columns, feature_matrix, validate
 from shelfrank.plans.model_jobs import (
     fitting_table, stem_variants, tuned_state,
 )
-from shelfrank.session import scratch_path
+from shelfrank.session import materialize, scratch_path
 from shelfrank.sources.csv_files import write_predictions
 from shelfrank.sources.tables import path_exists, read_tables
 
@@ -262,8 +262,8 @@ def fit_scoring_model(spark, data_dir, families, stem, model_params=None,
     train, test, desc, attrs = _inputs(spark, data_dir)
     idf = None
     if "tfidf_similarity" in families:
-        idf = fitting_table(fit_idf(stemmed_pairs(train, test.where(F.lit(False)), stem),
-                                    stemmed_descriptions(desc, stem)))
+        idf = materialize(fit_idf(stemmed_pairs(train, test.where(F.lit(False)), stem),
+                                  stemmed_descriptions(desc, stem)))
     graded = fitting_table(feature_matrix(train, test.where(F.lit(False)), desc, attrs,
                                           families, stem, idf))
     model = M.learner(learner, feature_columns(families), model_params).fit(graded)

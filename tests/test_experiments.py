@@ -70,6 +70,14 @@ def test_predictions_cover_every_ungraded_pair(spark, folder, tmp_path):
                for r in rows)
 
 
+def test_scoring_with_tfidf_similarity(spark, folder):
+    families = ["query_length", "tfidf_similarity"]
+    model, idf = X.fit_scoring_model(spark, folder, families, True, SMALL)
+    train, test, desc, attrs = (spark.read.parquet(f"{folder}/{name}.parquet") for name in X.INPUTS)
+    rows = X.score_pairs(model, test, train, desc, attrs, families, True, idf).collect()
+    assert len(rows) == test.count() and all(1 <= r["relevance"] <= 3 for r in rows)
+
+
 def test_add_one_benchmark_sets(spark, folder):
     rows = X.add_one_benchmark(spark, folder, "stemmed", SMALL).collect()
     assert sorted(r["num_features"] for r in rows) == [7, 8, 8, 8]
