@@ -33,15 +33,18 @@ def shingle_hashes(words: Column, size: int = SHINGLE_WORDS) -> Column:
             .otherwise(F.array().cast("array<bigint>")))
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
 def with_sketch(rows: DataFrame, text: str, sketch: str, size: int = SHINGLE_WORDS) -> DataFrame:
     """Add column ``sketch``, the sorted hashes kept of column ``text``.
 
     Null, empty and blank texts have an empty sketch.  All other columns stay.
     """
     words, hashes, low = (f"_{sketch}_{part}" for part in ("words", "hashes", "low"))
-    split = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
     lowest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, LEAST)
-    return (rows.withColumn(words, split)
+    return (rows.withColumn(words, _words(F.col(text)))
             .withColumn(hashes, shingle_hashes(F.col(words), size)).drop(words)
             .withColumn(low, F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h < _THRESHOLD))))
             .withColumn(sketch, F.when(F.size(low) >= LEAST, F.col(low)).otherwise(lowest))
@@ -69,21 +72,36 @@ def _shared(a: Column, b: Column) -> tuple[Column, Column, Column]:
 def containment(part: str, whole: str) -> Column:
     """Estimated share of the first document's shingles that the second one has.
 
-    An empty document is contained in any other.
+    An empty document is contained in any other.  Null where the sketches cannot
+    tell, as the first one has no hash in the range that both cover.
     """
     own, _, shared = _shared(F.col(part), F.col(whole))
-    return F.when(own > 0, shared / own).otherwise(F.lit(1.0))
+    return F.when(F.size(part) == 0, F.lit(1.0)).when(own > 0, shared / own)
 
 
 def likeness(a: str, b: str) -> Column:
     """The larger of both containments, 0 to 1.
 
-    Two empty documents are alike; an empty one is like no other.
+    Two empty documents are alike; an empty one is like no other.  Null where the
+    sketches cannot tell, as one has no hash in the range that both cover;
+    ``exact_likeness`` settles such pairs.
     """
     left, right, shared = _shared(F.col(a), F.col(b))
     return (F.when((F.size(a) == 0) | (F.size(b) == 0),
                    (F.size(a) == F.size(b)).cast("double"))
-            .when((left > 0) & (right > 0), shared / F.least(left, right)).otherwise(F.lit(0.0)))
+            .when((left > 0) & (right > 0), shared / F.least(left, right)))
+
+
+def exact_likeness(a: str, b: str, size: int = SHINGLE_WORDS) -> Column:
+    """What ``likeness`` estimates, from all shingles of two text columns."""
+    # Lambda variables hold the words and hashes, so that each is made once a row.
+    every = lambda text: F.transform(F.array(_words(F.col(text))),
+                                     lambda words: F.array_distinct(shingle_hashes(words, size)))[0]
+    share = lambda pair: (
+        F.when((F.size(pair["a"]) == 0) | (F.size(pair["b"]) == 0),
+               (F.size(pair["a"]) == F.size(pair["b"])).cast("double"))
+        .otherwise(F.size(F.array_intersect(pair["a"], pair["b"])) / F.least(F.size(pair["a"]), F.size(pair["b"]))))
+    return F.transform(F.array(F.struct(every(a).alias("a"), every(b).alias("b"))), share)[0]
 
 
 def merged(a: str, b: str) -> Column:

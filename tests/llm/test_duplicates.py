@@ -144,6 +144,18 @@ def test_sketches_estimate_containment(spark, odd_documents):
     assert got[0][0] == 1 and abs(got[0][1] - 0.2) < 0.06
     assert got[1][2] == 1 and got[2][2] == 0 and got[3][2] == 1 and got[4][2] == 0
     assert got[0][3] == got[0][4]
+    # Short texts beside a long one: where no hash can be compared, all shingles decide.
+    words, other = long.split(), short.split()
+    rows = [(long, " ".join(source[i:i + 8]), float(source is words))
+            for source in (words, other) for i in range(0, 1600, 40)]
+    table = spark.createDataFrame([*rows, ("", "", 1.0), (long, None, 0.0)], "a string, b string, want double")
+    table = fingerprints.with_sketch(fingerprints.with_sketch(table, "a", "x"), "b", "y")
+    got = table.select("want", "b", fingerprints.containment("y", "x").alias("part"),
+                       fingerprints.likeness("x", "y").alias("near"),
+                       fingerprints.exact_likeness("a", "b").alias("exact")).collect()
+    assert all(r["exact"] == r["want"] and r["near"] in (None, r["want"]) for r in got)
+    assert all(r["part"] in (None, r["want"]) for r in got if r["b"])
+    assert 0 < sum(r["near"] is None for r in got) < len(got)
     odd = fingerprints.with_sketch(odd_documents, "text", "sketch")
     assert odd.columns == [*odd_documents.columns, "sketch"]
     sizes = {r["doc_id"]: len(r["sketch"]) for r in odd.collect()}
