@@ -4,8 +4,8 @@ Emails, IP addresses, card numbers and phone numbers have forms that patterns
 can state.  These are the seeds.  The words to the left of a seed are lexical
 patterns; a pattern that mostly precedes seeds is trusted, and what else it
 precedes becomes an identifier too, which may in turn make further patterns
-trusted.  Scores go back and forth between patterns and values in rounds of
-joins and counts.  All work on texts is SQL.
+trusted.  Rounds of joins and counts go on until no pattern is added.  All work
+on texts is SQL.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ FOUND = "id"
 #: A word of six characters or more with a digit early in it.
 IDENTIFIER = (r"(?<![\p{L}\p{N}])(?=[\p{L}._@/-]{0,40}[0-9])[\p{L}\p{N}][\p{L}\p{N}._@/-]{4,}[\p{L}\p{N}]")
 
-ROUNDS = 4
+#: Each round but the last adds a pattern, so rounds end by themselves; more than these are an error.
+MOST_ROUNDS = 1000
 #: A trusted pattern precedes at least this many different known values, and they make up
 #: this share of all values that it precedes.
 LEAST_VALUES = 3
@@ -113,33 +114,34 @@ def occurrences(scanned: DataFrame) -> DataFrame:
             .where("pattern != ''"))
 
 
-def trusted_patterns(found: DataFrame, scratch: Scratch, rounds: int = ROUNDS,
+def trusted_patterns(found: DataFrame, scratch: Scratch, most_rounds: int = MOST_ROUNDS,
                      least_values: int = LEAST_VALUES, least_share: float = LEAST_SHARE) -> DataFrame:
     """``pattern`` and ``trust`` of the patterns that mostly precede known values.
 
-    A seed has score 1.  A pattern's trust is the mean score of the different
-    values it precedes, a value's score the highest trust of its patterns.
+    Seeds are known, and so is every value that a trusted pattern precedes.  A
+    pattern's trust is the share of known values among the different ones it precedes.
     """
     links = scratch.table(found.groupBy("pattern", "value").agg(
-        F.max(F.col("seed").cast("double")).alias("score")), "links")
-    seeds = links.groupBy("value").agg(F.max("score").alias("score"))
-    scores, last = seeds, None
-    for turn in range(rounds):
+        F.max(F.col("seed").cast("double")).alias("known")), "links")
+    seeds = links.groupBy("value").agg(F.max("known").alias("known"))
+    values, last = seeds, 0
+    for turn in range(most_rounds):
         trusted = scratch.table(
-            links.select("pattern", "value").join(scores, "value").groupBy("pattern")
-            .agg(F.avg("score").alias("trust"), F.sum("score").alias("known"))
-            .where((F.col("known") >= least_values) & (F.col("trust") >= least_share))
+            links.select("pattern", "value").join(values, "value").groupBy("pattern")
+            .agg(F.avg("known").alias("trust"), F.sum("known").alias("values"))
+            .where((F.col("values") >= least_values) & (F.col("trust") >= least_share))
             .select("pattern", "trust"), f"trusted{turn}")
-        state = trusted.agg(F.count("*"), F.round(F.sum("trust"), 6)).first()
-        if state == last or not state[0]:
-            break
-        last = state
-        reached = links.join(trusted, "pattern").select("value", F.col("trust").alias("score"))
-        scores = seeds.unionByName(reached).groupBy("value").agg(F.max("score").alias("score"))
-    return trusted
+        # Known values stay known, so patterns are only ever added.
+        count = trusted.count()
+        if count == last:
+            return trusted
+        last = count
+        reached = links.join(trusted, "pattern").select("value", F.lit(1.0).alias("known"))
+        values = seeds.unionByName(reached).groupBy("value").agg(F.max("known").alias("known"))
+    raise RuntimeError(f"patterns were still being added after {most_rounds} rounds")
 
 
-def personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def personal_data(docs: DataFrame, most_rounds: int = MOST_ROUNDS) -> DataFrame:
     """All personal data of every text.
 
     docs: ``doc_id`` and ``text``; other columns are ignored.  Returns one row
@@ -151,7 +153,7 @@ def personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     scanned = scratch.table(scan(docs), "spans")
     found = occurrences(scanned)
-    trusted = trusted_patterns(found, scratch, rounds)
+    trusted = trusted_patterns(found, scratch, most_rounds)
     new = (found.where(~F.col("seed")).join(trusted, "pattern")
            .groupBy("key").agg(F.collect_set("span").alias("new")))
     apart = lambda n: ~F.exists("seeds", lambda s: (s["start"] < n["end"]) & (n["start"] < s["end"]))

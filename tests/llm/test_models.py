@@ -137,3 +137,17 @@ def test_personal_data(spark, odd_documents, no_documents):
     odd = personal_data.personal_data(odd_documents)
     assert odd.count() == odd_documents.count() and odd.where("size(seeds) > 0").count() == 0
     assert personal_data.personal_data(no_documents).count() == 0
+
+
+def test_identifiers_at_the_end_of_a_long_chain(spark):
+    # Made up for the test: each pair of contexts precedes four known values and four new ones.
+    known, rows = [f"user{i}@mail.example.com" for i in range(4)], []
+    for step in "abcdefgh":
+        new = [f"{step}q-100{i}" for i in range(4)]
+        rows += [f"left{step} {v}" for v in known + new[:2]] + [f"right{step} {v}" for v in known + new[2:]]
+        known = new
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    found = personal_data.personal_data(docs)
+    assert found.where("size(seeds) + size(found) = 1").count() == len(rows)
+    with pytest.raises(RuntimeError):
+        personal_data.personal_data(docs, most_rounds=4)
