@@ -26,7 +26,15 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 FOUND = "id"
 #: A word of six characters or more with a digit early in it.
-IDENTIFIER = (r"(?<![\p{L}\p{N}])(?=[\p{L}._@/-]{0,40}[0-9])[\p{L}\p{N}][\p{L}\p{N}._@/-]{4,}[\p{L}\p{N}]")
+WORD = r"(?<![\p{L}\p{N}])(?=[\p{L}._@/-]{0,40}[0-9])[\p{L}\p{N}][\p{L}\p{N}._@/-]{4,}[\p{L}\p{N}]"
+_END = r"(?![._@/-]*[\p{L}\p{N}])"
+_GROUP = r"(?=\p{L}{0,4}[0-9])[\p{L}\p{N}]{1,5}+" + _END
+#: Two or more groups of up to five characters with digits, joined by single blanks.  One or two
+#: capitals may stand before and after them, but "ID" and "NO" announce a number.  No group is
+#: long enough to be a WORD.
+GROUPS = (r"(?<![\p{L}\p{N}])(?<![\p{L}\p{N}][._@/-])(?:(?!ID|NO)\p{Lu}{1,2}\x20)?+"
+          + _GROUP + r"(?:\x20" + _GROUP + r")++(?:\x20\p{Lu}{1,2}" + _END + ")?+")
+IDENTIFIER = f"{GROUPS}|{WORD}"
 
 #: Each round but the last adds a pattern, so rounds end by themselves; more than these are an error.
 MOST_ROUNDS = 1000

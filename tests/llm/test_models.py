@@ -151,3 +151,14 @@ def test_identifiers_at_the_end_of_a_long_chain(spark):
     assert found.where("size(seeds) + size(found) = 1").count() == len(rows)
     with pytest.raises(RuntimeError):
         personal_data.personal_data(docs, most_rounds=4)
+
+
+def test_identifiers_written_in_groups(spark):
+    # All addresses and numbers here are made up for the test.
+    values = ["123 45 6789", "AB 12 34 56 C", "12ab 34cd", "qx77-1902"]
+    rows = [f"my account is user{i}@mail.example.com today" for i in range(9)]
+    rows += [f"my account is {v} today" for v in values] + ["his score was 123 45 9876 then", "my account is 12 today"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    found = {r["doc_id"]: [rows[r["doc_id"]][s["start"]:s["end"]] for s in r["found"]]
+             for r in personal_data.personal_data(docs).collect()}
+    assert [found[i] for i in range(9, 15)] == [[v] for v in values] + [[], []]
