@@ -27,7 +27,7 @@ VOCABULARY = 300
 LEAST_SHARE = 0.03
 #: A word's chi-square statistic against the domains' shares; chance rarely exceeds it.
 LEAST_SKEW = 20.0
-#: Places of the lookup table from a word's hash to its weights.
+#: Least places of the lookup table from a word's hash to its weights.
 SLOTS = 1 << 14
 STEPS = 30
 TOLERANCE = 1e-4
@@ -122,14 +122,12 @@ class DomainClassifier:
         if not self.words:
             even = F.lit([1.0 / len(self.domains)] * len(self.domains))
             return counted.drop("_words").withColumn("posterior", even)
-        table = {}
-        for word in self.words:
-            table.setdefault(xxhash.xxh64_intdigest(word, 42) % SLOTS, word)
-        known = F.array_intersect("_words", F.lit(sorted(table.values())))
-        places = F.transform(known, lambda w: (F.pmod(F.xxhash64(w), F.lit(SLOTS)) + 1).cast("int"))
+        table, slots = _places(list(self.words))
+        known = F.array_intersect("_words", F.lit(sorted(self.words)))
+        places = F.transform(known, lambda w: (F.pmod(F.xxhash64(w), F.lit(slots)) + 1).cast("int"))
         scores = []
         for d, prior in enumerate(self.priors):
-            weights = ",".join(f"{self.words[table[i]][d]:.4g}" if i in table else "0" for i in range(SLOTS))
+            weights = ",".join(f"{self.words[table[i]][d]:.4g}" if i in table else "0" for i in range(slots))
             scores.append(_looked_up("_places", F.split(F.lit(weights), ",").cast("array<double>"), prior))
         return (counted.withColumn("_places", places).drop("_words")
                 .withColumn("_scores", F.array(*scores)).drop("_places")
@@ -140,6 +138,16 @@ class DomainClassifier:
                 .drop("_scores", "_top", "_odds", "_sum"))
 
 
+def _places(words: list[str]) -> tuple[dict[int, str], int]:
+    """A table that has a place of its own for each word's hash, and its size."""
+    # Spark's hashes are signed.
+    hashes = [(xxhash.xxh64_intdigest(w, 42) ^ 1 << 63) - (1 << 63) for w in words]
+    slots = max(SLOTS, len(words) ** 2 // 6)
+    while len(table := {h % slots: w for h, w in zip(hashes, words)}) < len(words):
+        slots += 1
+    return table, slots
+
+
 def _looked_up(places: str, table: Column, start: float) -> Column:
     """``start`` plus the table's values at the given places."""
     return F.aggregate(places, F.lit(float(start)), lambda total, i: total + F.element_at(table, i))

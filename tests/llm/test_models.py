@@ -123,6 +123,15 @@ def test_mixture_meets_targets(labelled, odd_documents, no_documents):
     assert mixing.mixture(no_documents, labels).count() == 0
 
 
+def test_every_word_counts_in_domain_scores(spark):
+    words = [f"word{i}" for i in range(300)]
+    weights = {w: [i / 100, 0.0] for i, w in enumerate(words, 1)}
+    model = mixing.DomainClassifier(["a", "b"], [0.0, 0.0], weights)
+    docs = spark.createDataFrame([(w,) for w in words], "text string")
+    got = {r["text"]: r["posterior"][0] for r in model.with_posteriors(docs).collect()}
+    assert got == pytest.approx({w: 1 / (1 + np.exp(-x)) for w, (x, _) in weights.items()}, abs=1e-3)
+
+
 def test_personal_data(spark, odd_documents, no_documents):
     # All names, numbers and addresses here are made up for the test.
     rows = [(1, "é a.b@mail.example.com, b@c@d.e 1.2.3.4.5 300.1.1.1"), (2, "+1 (555) 010-9999 or 4111 1111-1111 1111 x")]
