@@ -7,6 +7,7 @@ So items are partitioned by size, and for each size class the document is cut
 into blocks a little shorter than the items of that class.  Blocks and item are
 then of comparable size, and their MinHash values meet often enough to find
 every candidate; the exact share of shingles in the whole document decides.
+Items of fewer than five words are looked up among all runs of as many words.
 """
 
 from __future__ import annotations
@@ -37,24 +38,14 @@ def shingles(texts: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch,
     """Hashes of each text's word shingles, and where each text's begin.
 
     Words are runs of letters and digits, compared without ASCII case.  A text
-    with fewer words than a shingle has one shingle, of all its words.
+    with fewer words than a shingle has none.
     """
     for rows, data, offsets in text_pieces(texts):
         data = LOWERCASE[data]
         starts, ends, firsts = find_words(data, offsets, ALPHANUMERIC)
         words = hash_spans(data, starts, ends)
         at, hashes = hash_windows(words, firsts, size)
-        begins = np.searchsorted(at, firsts)
-        short = np.flatnonzero((np.diff(firsts) > 0) & (np.diff(firsts) < size))
-        if len(short):
-            whole = np.array([_whole(words[firsts[i]:firsts[i + 1]]) for i in short], np.uint64)
-            hashes = np.insert(hashes, begins[short], whole)
-            begins = begins + np.searchsorted(short, np.arange(len(begins)), "left")
-        yield rows, hashes, begins
-
-
-def _whole(words: np.ndarray) -> np.uint64:
-    return hash_windows(words, np.array([0, len(words)]), len(words))[1][0]
+        yield rows, hashes, np.searchsorted(at, firsts)
 
 
 def _seeds(n: int) -> np.ndarray:
@@ -64,7 +55,8 @@ def _seeds(n: int) -> np.ndarray:
 class ItemIndex:
     """Size-partitioned MinHash signatures and exact shingle sets of some items.
 
-    Size class c holds the items of 2**(c-1)+1 to 2**c shingles.
+    Size class c holds the items of 2**(c-1)+1 to 2**c shingles.  Items with fewer
+    words than a shingle are kept apart, by their number of words and their hash.
     """
 
     def __init__(self, items: pa.RecordBatch, size: int, functions: int):
@@ -76,6 +68,12 @@ class ItemIndex:
                 if item is not None and len(own):
                     self.ids.append(item)
                     self.sets.append(own)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for words in range(1, size):
+            for rows, hashes, begins in shingles(items, words):
+                for i in np.flatnonzero(np.diff(begins) == 1):
+                    if (item := rows.column("item_id")[int(i)].as_py()) is not None:
+                        self.short.setdefault(words, {}).setdefault(int(hashes[begins[i]]), []).append(item)
         self.seeds = _seeds(functions)
         by_class = defaultdict(list)
         for k, own in enumerate(self.sets):
@@ -139,6 +137,14 @@ class ItemIndex:
         return found
 
 
+    def short_contained(self, hashes: np.ndarray, begins: np.ndarray, words: int) -> list[tuple[int, int, float]]:
+        """(text, item id, 1) for the items of ``words`` words, given the texts' shingles of that size."""
+        known = self.short[words]
+        met = np.flatnonzero(np.isin(hashes, np.array(list(known), np.uint64)))
+        texts = np.searchsorted(begins, met, "right") - 1
+        return sorted({(int(text), item, 1.0) for text, at in zip(texts, met) for item in known[int(hashes[at])]})
+
+
 def _blocks(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For blocks of ``width`` entries: the run each lies in, and its number there."""
     blocks = -(-counts // width)
@@ -172,6 +178,14 @@ def contaminated_pairs(docs: DataFrame, items: DataFrame, threshold: float = CON
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     found = None
+
+    def listed(rows: pa.RecordBatch, hits: list[tuple[int, int, float]]) -> Iterator[pa.RecordBatch]:
+        if hits:
+            text, item, share = zip(*hits)
+            yield pa.record_batch({"doc_id": rows.column("doc_id").take(pa.array(text)),
+                                   "item_id": pa.array(item, pa.int64()),
+                                   "containment": pa.array(share, pa.float64())})
+
     for items_part in _item_blocks(items, block_bytes):
         if not items_part.num_rows and found is not None:
             continue
@@ -183,11 +197,10 @@ def contaminated_pairs(docs: DataFrame, items: DataFrame, threshold: float = CON
             items = shared.value
             for batch in batches if items else ():
                 for rows, hashes, begins in shingles(batch, shingle_words):
-                    if hits := items.contained(hashes, begins, threshold):
-                        text, item, share = zip(*hits)
-                        yield pa.record_batch({"doc_id": rows.column("doc_id").take(pa.array(text)),
-                                               "item_id": pa.array(item, pa.int64()),
-                                               "containment": pa.array(share, pa.float64())})
+                    yield from listed(rows, items.contained(hashes, begins, threshold))
+                for words in items.short:
+                    for rows, hashes, begins in shingles(batch, words):
+                        yield from listed(rows, items.short_contained(hashes, begins, words))
 
         part = texts.mapInArrow(search, PAIRS)
         found = part if found is None else found.unionByName(part)

@@ -73,25 +73,26 @@ def test_near_duplicates_of_odd_documents(spark, odd_documents, no_documents):
 
 def test_contained_items_equal_brute_force(spark):
     texts = _texts(1, 60, 900)
-    items = _texts(2, 40, 12) + _texts(3, 20, 45) + ["tiny item", "alone"]
+    items = _texts(2, 40, 12) + _texts(3, 20, 45) + ["tiny item", "alone", "three short words"]
     for i, item in enumerate(items):
         words = texts[i % 60].split()
         inserted = item.split()
         if i % 3 == 0:
             inserted[len(inserted) // 2] = "changed"
         texts[i % 60] = " ".join(words[:100 + i] + inserted + words[100 + i:])
-    shingles = lambda t: {tuple(t.split()[k:k + 5]) for k in range(max(1, len(t.split()) - 4))}
+    shingles = lambda t, n: {tuple(t.split()[k:k + n]) for k in range(len(t.split()) - n + 1)}
     wanted = set()
     for d, text in enumerate(texts):
-        own = shingles(text)
+        own = {n: shingles(text, n) for n in range(1, 6)}
         for i, item in enumerate(items):
-            if len(shingles(item) & own) >= 0.8 * len(shingles(item)):
+            n = min(5, len(item.split()))
+            if len(shingles(item, n) & own[n]) >= 0.8 * len(shingles(item, n)):
                 wanted.add((d, i))
     table = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     for block in (16 << 20, 2000):
         found = decontamination.contaminated_pairs(_docs(spark, texts), table, block_bytes=block)
         assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == wanted
-    assert wanted
+    assert {(1, 61), (2, 62)} <= wanted
 
 
 def test_decontamination_of_odd_documents(spark, odd_documents, no_documents):
