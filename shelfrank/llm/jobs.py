@@ -91,7 +91,7 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored(spark: SparkSession, data_dir: str, operator, threshold: float) -> DataFrame:
     """Scores of all documents by a model that never saw the held-out ones."""
     docs = read(spark, data_dir, "documents")
-    model = operator.fit(docs.where(~held_out()), read(spark, data_dir, "labels"))
+    model = operator.fit(docs, read(spark, data_dir, "labels").where(~held_out()))
     return operator.score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))

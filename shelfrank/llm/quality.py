@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.samples import stratified
+from shelfrank.llm.samples import labelled_sample
 from shelfrank.llm.words import LOWERCASE, VISIBLE, find_words, hash_spans, text_pieces
 
 #: Labelled documents of each class that the model is trained on.
@@ -116,11 +116,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
     docs: ``doc_id`` and ``text``; labels: ``doc_id`` and ``quality``.  Without both
     classes every text gets the share of good rows, one half if there is none.
     """
-    known = labels.where("quality is not null and doc_id is not null").select(
-        "doc_id", F.col("quality").cast("int"))
-    rows = stratified(known.dropDuplicates(["doc_id"]), "quality", sample_docs)
-    sample = (docs.where("text is not null").select("doc_id", "text").join(rows, "doc_id")
-              .orderBy(F.xxhash64("doc_id", F.lit("order"))).toArrow().combine_chunks())
+    sample = labelled_sample(docs, labels, "quality", sample_docs).toArrow().combine_chunks()
     truth = np.array(sample.column("quality").to_pylist(), int)
     size = STATISTICS + (1 << WORD_BITS)
     if len(np.unique(truth)) < 2:

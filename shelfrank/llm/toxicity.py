@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.language_id import LETTERS
-from shelfrank.llm.samples import stratified
+from shelfrank.llm.samples import labelled_sample
 from shelfrank.llm.words import LOWERCASE, find_words, hash_spans, scramble, text_pieces
 
 #: Labelled documents of each class that the model is trained on.
@@ -102,10 +102,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, epoc
     docs: ``doc_id`` and ``text``; labels: ``doc_id`` and ``toxic``.  Without both
     classes every text gets the share of toxic rows, one half if there is none.
     """
-    known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
-    rows = stratified(known.dropDuplicates(["doc_id"]), "toxic", sample_docs)
-    sample = (docs.where("text is not null").select("doc_id", "text").join(rows, "doc_id")
-              .orderBy(F.xxhash64("doc_id", F.lit("order"))).toArrow().combine_chunks())
+    sample = labelled_sample(docs, labels, "toxic", sample_docs).toArrow().combine_chunks()
     truth = np.array(sample.column("toxic").to_pylist(), int)
     if len(np.unique(truth)) < 2:
         share = float(truth.mean()) if len(truth) else 0.5

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfrank.llm import language_id, mixing, personal_data, quality, token_files, toxicity
+from shelfrank.llm import jobs, language_id, mixing, personal_data, quality, token_files, toxicity
 from tests.llm.conftest import NORTH, SOUTH
 
 
@@ -171,3 +171,19 @@ def test_identifiers_written_in_groups(spark):
     found = {r["doc_id"]: [rows[r["doc_id"]][s["start"]:s["end"]] for s in r["found"]]
              for r in personal_data.personal_data(docs).collect()}
     assert [found[i] for i in range(9, 15)] == [[v] for v in values] + [[], []]
+
+
+def test_labels_of_held_out_documents_teach_nothing(spark, out_dir):
+    docs = spark.createDataFrame(
+        [(i, " ".join(random.Random(i).sample((NORTH, SOUTH)[i % 2].split(), 10))) for i in range(90)],
+        "doc_id bigint, text string")
+    scores = []
+    for flipped in (0, 1):
+        folder = f"{out_dir}/{flipped}"
+        labels = [(i, i % 2 ^ (flipped and zlib.crc32(str(i).encode()) % 3 == 1)) for i in range(90)]
+        docs.write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(i, int(x), int(x)) for i, x in labels], "doc_id bigint, quality int, toxic int") \
+            .write.parquet(f"{folder}/labels.parquet")
+        scores.append([sorted(map(tuple, job(spark, folder).collect()))
+                       for job in (jobs.toxic_documents, jobs.good_documents)])
+    assert scores[0] == scores[1] and len({r[2] for r in scores[0][0]}) > 2
