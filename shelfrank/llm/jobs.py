@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of Parquet tables: ``documents``, ``benchmark``, ``labels``.
+"""Corpus jobs over a folder of Parquet tables: ``documents``, ``benchmark``, ``labels``, ``pages``.
 
 Each job takes the session and the folder, runs one operator over the whole
 table and returns its result.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import (decontamination, language_id, mixing, personal_data, quality,
-                           repeated_passages, simhash, token_files, toxicity)
+                           repeated_passages, resampling, simhash, token_files, toxicity, web_archives)
 from shelfrank.llm.samples import held_out
 from shelfrank.llm.scratch import Scratch
 
@@ -105,3 +105,18 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document's text is, learned from the labelled documents."""
     return _scored(spark, data_dir, quality, 0.5)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives and read back what is stored for each of them."""
+    path = Scratch(spark).path("archives")
+    web_archives.write_archives(read(spark, data_dir, "pages"), path)
+    fields = F.col("fields")
+    return web_archives.read_archives(spark, path, payloads=False).select(
+        fields["page-id"].cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        fields["refers-to-page-id"].cast("bigint").alias("refers_to"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each document for a corpus like the benchmark, and the tenth drawn by it."""
+    return resampling.ranked(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
