@@ -2,25 +2,22 @@
 
 The fold-score table ``(fold, rows, rmse)`` is the intermediate form: the
 cross-validated score is its mean and population deviation, and the paired
-t-test compares two such tables fold by fold.  All fits of one evaluation are
-independent, so they are submitted concurrently.
+t-test compares two such tables fold by fold.  The fits of an evaluation are
+independent, so all of them, for any number of candidates, run together.
 """
 
 from __future__ import annotations
 
 import math
 import time
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfrank.operators.models import BOOSTED, LABEL, PREDICTION, learner
-from shelfrank.operators.shared_boosting import (
-    BoostedFit, fit_boosted, fit_parameters, left_out_errors,
-)
 from shelfrank.operators.splits import fold_of, holdout_flag
+from shelfrank.operators.tree_models import LABEL, PREDICTION, Trees, fit_errors
 
 FOLD_SCORES = T.StructType([
     T.StructField("fold", T.IntegerType()), T.StructField("rows", T.LongType()),
@@ -54,86 +51,59 @@ def fit_holdout(estimator, graded: DataFrame, seed: int = 42):
     return model, predictions, seconds
 
 
-def fold_scores_many(makers, graded: DataFrame, seed: int = 42, k: int = 5,
-                     parallelism: int = 8) -> list[DataFrame]:
-    """Fold-score tables of several candidate models on the same k folds.
+@dataclass(frozen=True)
+class Scores:
+    """Errors of one candidate: on the holdout part, and (fold, rows, RMSE) of each fold."""
+    rmse_split: float | None
+    folds: list[tuple[int, int, float | None]]
+    seconds: float        # of the holdout fit, or of all folds without one
 
-    Every (candidate, fold) fit-and-score is an independent Spark job stream;
-    all of them share one pool, so small fits overlap instead of queueing
-    behind each other.
-    """
-    spark = graded.sparkSession
-    folded = with_folds(graded, seed, k)
-    tasks = [(i, f) for i in range(len(makers)) for f in range(k)]
-
-    def run(task):
-        i, f = task
-        model = makers[i]().fit(folded.where(F.col("fold") != f))
-        stats = model.transform(folded.where(F.col("fold") == f)).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col(PREDICTION), 2))).alias("rmse")).first()
-        value = float(stats["rmse"]) if stats["rmse"] is not None else None
-        return i, (f, int(stats["n"]), value)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        done = list(pool.map(run, tasks))
-    return [spark.createDataFrame([row for j, row in done if j == i], FOLD_SCORES)
-            for i in range(len(makers))]
-
-
-def fold_scores(make_estimator, graded: DataFrame, seed: int = 42, k: int = 5,
-                parallelism: int = 8) -> DataFrame:
-    """One row per fold: its size and the RMSE of a model fitted on the others.
+    @property
+    def mean(self) -> float:
+        return sum(value for _, _, value in self.folds) / len(self.folds)
 
-    ``make_estimator()`` returns a fresh estimator; the k fits run concurrently.
-    """
-    return fold_scores_many([make_estimator], graded, seed, k, parallelism)[0]
+    @property
+    def deviation(self) -> float:
+        return math.sqrt(sum((value - self.mean) ** 2 for _, _, value in self.folds) / len(self.folds))
 
 
-def score_candidates(matrix: DataFrame, candidates, seed: int = 42, k: int = 5,
-                     holdout: bool = True) -> list[tuple[float | None, DataFrame]]:
-    """(holdout RMSE, fold-score table) of each (learner name, columns, parameters).
+def score_candidates(frames: list[DataFrame], candidates: list[tuple[int, Trees]], seed: int = 42,
+                     k: int = 5, holdout: bool = True) -> list[Scores]:
+    """Scores of each (frame, estimator); all their fits run together.
 
-    Boosted candidates share their passes over the data; forests are fitted
-    concurrently.  Without ``holdout`` the first value is None.
+    Folds cover all rows of a frame, the holdout part included.
     """
-    spark = matrix.sparkSession
-    out: list = [None] * len(candidates)
     parts = ([("_fit_part", ~F.col("holdout"))] if holdout else []) + \
         [(f"_not_fold_{f}", F.col("fold") != f) for f in range(k)]
-    frame = with_folds(with_split(matrix, seed), seed, k) \
-        .select("*", *[used.cast("int").alias(name) for name, used in parts])
-    boosted = [i for i, c in enumerate(candidates) if c[0] in BOOSTED]
-    fits = [BoostedFit(tuple(cols), part, **fit_parameters(**{**BOOSTED[name], **(params or {})}))
-            for name, cols, params in (candidates[i] for i in boosted) for part, _ in parts]
-    errors = left_out_errors([frame], fits, fit_boosted([frame], fits)) if fits else []
-    for place, i in enumerate(boosted):
-        own = errors[place * len(parts):(place + 1) * len(parts)]
-        folds = [(f, n, value) for f, (n, value) in enumerate(own[-k:])]
-        out[i] = (own[0][1] if holdout else None, spark.createDataFrame(folds, FOLD_SCORES))
-    others = [i for i in range(len(candidates)) if i not in boosted]
-    if others:
-        makers = [lambda c=candidates[i]: learner(*c) for i in others]
-        for i, make, folds in zip(others, makers, fold_scores_many(makers, matrix, seed, k)):
-            out[i] = (rmse(fit_holdout(make(), matrix, seed)[1]) if holdout else None, folds)
+    counted = [with_folds(with_split(frame, seed), seed, k)
+               .select("*", *[used.cast("int").alias(name) for name, used in parts]) for frame in frames]
+    fits = [estimator.task(part, frame) for frame, estimator in candidates for part, _ in parts]
+    errors = fit_errors(counted, fits)
+    out = []
+    for first in range(0, len(errors), len(parts)):
+        own = errors[first:first + len(parts)]
+        folds = [(f, n, value) for f, (n, value, _) in enumerate(own[-k:])]
+        out.append(Scores(own[0][1] if holdout else None, folds,
+                          own[0][2] if holdout else sum(seconds for *_, seconds in own)))
     return out
 
 
-def summarize_folds(scores: DataFrame) -> tuple[float, float]:
-    """(mean, population deviation) of the fold RMSE."""
-    row = scores.agg(F.avg("rmse"), F.stddev_pop("rmse")).first()
-    return float(row[0]), float(row[1] or 0.0)
+def fold_scores(make_estimator, graded: DataFrame, seed: int = 42, k: int = 5) -> DataFrame:
+    """One row per fold: its size and the RMSE of a model fitted on the others.
+
+    ``make_estimator()`` returns the boosted trees or forest to fit.
+    """
+    scores, = score_candidates([graded], [(0, make_estimator())], seed, k, holdout=False)
+    return graded.sparkSession.createDataFrame(scores.folds, FOLD_SCORES)
 
 
 def evaluate_model(name: str, make_estimator, graded: DataFrame, seed: int = 42,
                    k: int = 5) -> dict:
     """Holdout RMSE and fit time; k-fold RMSE over the fitting part only."""
-    _, predictions, seconds = fit_holdout(make_estimator(), graded, seed)
-    split_rmse = rmse(predictions)
     fit_part = with_split(graded, seed).where(~F.col("holdout")).drop("holdout")
-    cv_mean, cv_std = summarize_folds(fold_scores(make_estimator, fit_part, seed, k))
-    return {"model": name, "rmse_split": split_rmse, "train_time_s": seconds,
-            "rmse_cv": cv_mean, "rmse_std": cv_std}
+    whole, fitted = score_candidates([graded, fit_part], [(0, make_estimator()), (1, make_estimator())], seed, k)
+    return {"model": name, "rmse_split": whole.rmse_split, "train_time_s": whole.seconds,
+            "rmse_cv": fitted.mean, "rmse_std": fitted.deviation}
 
 
 def mean_predictor_rmse(graded: DataFrame, seed: int = 42) -> float:

@@ -1,9 +1,7 @@
-"""Regressors for relevance scores, on Spark ML.
+"""Regressors for relevance scores.
 
-* boosted trees, forests and binned boosting are MLlib estimators with the
-  parameter mapping fixed here;
-* bagging and the boosted learners of searches fit all their members, folds and
-  feature sets in shared passes (``shared_boosting``);
+* boosted trees, forests, binned boosting and bagging share one learner, which
+  fits any number of them at once (``tree_models``);
 * kernel regression approximates the RBF kernel with random Fourier features
   (Rahimi and Recht, 2007) and fits the epsilon-insensitive loss by distributed
   gradient aggregation: every iteration is one pass whose per-partition
@@ -20,14 +18,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.shared_boosting import LABEL, PREDICTION, Bagging, Boosting
-
+from shelfrank.operators.tree_models import LABEL, PREDICTION, Bagging, Trees
 
 
 def scale_columns(df: DataFrame, cols, fit_rows: Column | None = None) -> DataFrame:
@@ -48,74 +42,35 @@ def scale_columns(df: DataFrame, cols, fit_rows: Column | None = None) -> DataFr
     return out
 
 
-def _assembler(cols) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(cols), outputCol="features")
-
-
-# Parameter names accepted by the tree models, mapped to MLlib names.
-TREE_PARAMS = {
-    "n_estimators": "maxIter", "max_iter": "maxIter", "max_depth": "maxDepth",
-    "learning_rate": "stepSize", "min_samples_leaf": "minInstancesPerNode",
-    "max_bins": "maxBins", "subsample": "subsamplingRate", "seed": "seed",
-}
-UNSUPPORTED = {"l2_regularization", "min_samples_split"}
-
-
-def _tree_params(params: dict, forest: bool) -> dict:
-    bad = UNSUPPORTED & set(params)
-    if bad:
-        raise ValueError(f"parameters without an MLlib equivalent: {sorted(bad)}")
-    out = {}
-    for k, v in params.items():
-        name = TREE_PARAMS.get(k, k)
-        if forest and name == "maxIter":
-            name = "numTrees"
-        if name in ("maxIter", "numTrees", "maxDepth", "minInstancesPerNode", "maxBins", "seed"):
-            v = int(v)
-        out[name] = v
-    return out
-
-
-def gradient_boosting(cols, **params) -> Pipeline:
+def gradient_boosting(cols, **params) -> Trees:
     """Squared-loss boosted trees; 15 trees of depth 6 unless given."""
-    p = {"maxIter": 15, "maxDepth": 6, "seed": 42, "stepSize": 0.1}
-    p.update(_tree_params(params, forest=False))
-    return Pipeline(stages=[_assembler(cols), GBTRegressor(
-        labelCol=LABEL, lossType="squared", featuresCol="features", **p)])
+    return Trees(list(cols), {"n_estimators": 15, "max_depth": 6, **params})
 
 
-def hist_gradient_boosting(cols, **params) -> Pipeline:
-    """Boosting on features binned into at most 255 bins, 100 rounds, depth 6."""
-    p = {"maxIter": 100, "maxDepth": 6, "maxBins": 255, "minInstancesPerNode": 20,
-         "seed": 42, "stepSize": 0.1}
-    p.update(_tree_params(params, forest=False))
-    return Pipeline(stages=[_assembler(cols), GBTRegressor(
-        labelCol=LABEL, lossType="squared", featuresCol="features", **p)])
+def hist_gradient_boosting(cols, **params) -> Trees:
+    """Boosted trees of at least 20 rows a leaf, 100 rounds, depth 6."""
+    return Trees(list(cols), {"max_iter": 100, "max_depth": 6, "min_samples_leaf": 20, **params})
 
 
-def random_forest(cols, **params) -> Pipeline:
+def random_forest(cols, **params) -> Trees:
     """Bootstrap forest, every feature tried at each split; 15 trees, depth 6."""
-    p = {"numTrees": 15, "maxDepth": 6, "seed": 42, "maxBins": 255}
-    p.update(_tree_params(params, forest=True))
-    return Pipeline(stages=[_assembler(cols), RandomForestRegressor(
-        labelCol=LABEL, featuresCol="features", featureSubsetStrategy="all",
-        bootstrap=True, **p)])
+    return Trees(list(cols), {"n_estimators": 15, "max_depth": 6, **params}, forest=True)
 
 
-# Boosted learners whose fits share passes, with their default parameters.
-BOOSTED = {
-    "gradient_boosting": {"n_estimators": 100, "max_depth": 7, "min_samples_leaf": 1},
-    "hist_gradient_boosting": {"max_iter": 100, "max_depth": 6, "min_samples_leaf": 20},
+#: Learners of searches and final models, by name.
+LEARNERS = {
+    "gradient_boosting": lambda cols, **params: gradient_boosting(
+        cols, **{"n_estimators": 100, "max_depth": 7, **params}),
+    "hist_gradient_boosting": hist_gradient_boosting,
+    "random_forest": random_forest,
 }
 
 
-def learner(name: str, cols, params: dict | None = None):
+def learner(name: str, cols, params: dict | None = None) -> Trees:
     """An estimator by name: a boosted learner or the random forest."""
-    if name in BOOSTED:
-        return Boosting(list(cols), {**BOOSTED[name], **(params or {})})
-    if name != "random_forest":
+    if name not in LEARNERS:
         raise ValueError(f"unknown learner {name!r}")
-    return random_forest(cols, **(params or {}))
+    return LEARNERS[name](cols, **(params or {}))
 
 
 def bagging(cols, n_estimators: int = 45, max_samples: float = 0.1, seed: int = 42,
@@ -189,7 +144,7 @@ class KernelRegression:
         b = rng.uniform(0.0, 2.0 * np.pi, size=self.n_components)
         dim = self.n_components + 1
         frame = df.select(*[F.col(c).cast("double") for c in cols],
-                          F.col(LABEL).cast("double"))
+                          F.col(LABEL).cast("double")).persist()
 
         def partial_sums(fn, width):
             def run(batches):
@@ -220,6 +175,7 @@ class KernelRegression:
             sums = partial_sums(grad, dim + 1)
             g = self.c * sums[:dim] / max(n, 1) + current / max(n, 1)
             coef = current - step / np.sqrt(it + 1.0) * g
+        frame.unpersist()
         return KernelModel(cols, means, scales, w, b, coef)
 
 

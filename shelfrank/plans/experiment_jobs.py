@@ -1,9 +1,9 @@
-"""Experiment jobs: feature-set sweeps and searches, importances, scoring.
+"""Experiment jobs: feature-set sweeps and searches, importances, scoring, whole runs.
 
 A sweep builds one wide matrix per stemming variant holding the union of the
 families its sets need, materializes it once, and evaluates every set as a
-column projection of that table (holdout fit plus k-fold CV, all in shared
-passes).  Nothing is rebuilt per set.
+column projection of that table; the fits of all sets and variants run together.
+Nothing is rebuilt per set.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.operators import models as M
+from shelfrank.operators import profile
 from shelfrank.operators import results as R
-from shelfrank.operators.evaluation import score_candidates, summarize_folds
-from shelfrank.operators.features import ALL_FAMILIES
+from shelfrank.operators.evaluation import score_candidates
+from shelfrank.operators.features import ALL_FAMILIES, stemmed_descriptions, stemmed_pairs
 from shelfrank.operators.matrix import feature_columns, feature_matrix, validate_feature_set
-from shelfrank.plans.model_jobs import (
-    fitting_table, stem_variants, tuned_state,
-)
+from shelfrank.operators.tfidf import fit_idf
+from shelfrank.plans import model_jobs
+from shelfrank.plans.model_jobs import by_id, fitting_table, stem_variants
+from shelfrank.plans.stages import Stages
 from shelfrank.session import materialize, scratch_path
 from shelfrank.sources.csv_files import write_predictions
 from shelfrank.sources.tables import path_exists, read_tables
@@ -67,6 +69,10 @@ PRESETS = {
                  "brand_match", "unit_match", "bigram_overlap"],
 }
 
+# A fixed set, alone and with each of three families added.
+ADD_ONE_SETS = [PRESETS["no_tfidf_7"] + extra for extra in (
+    [], ["edit_distance"], ["numeric_unit_consistency"], ["query_category_match"])]
+
 SWEEP_SCHEMA = T.StructType([
     T.StructField("features", T.ArrayType(T.StringType())),
     T.StructField("num_features", T.IntegerType()),
@@ -100,41 +106,43 @@ def _union_families(feature_sets) -> list[str]:
     return [f for f in ALL_FAMILIES if f in needed]
 
 
-def wide_matrix(spark, data_dir, families, stem: bool, graded_only: bool = True):
-    """Materialized matrix of the given families; returns (table, build seconds)."""
+def wide_matrix(spark, data_dir, families, stem: bool):
+    """Materialized matrix of the graded pairs; returns (table, build seconds)."""
     train, test, desc, attrs = _inputs(spark, data_dir)
-    if graded_only:
-        test = test.where(F.lit(False))
     started = time.perf_counter()
-    table = fitting_table(feature_matrix(train, test, desc, attrs, families, stem))
+    table = fitting_table(feature_matrix(train, test.where(F.lit(False)), desc, attrs, families, stem))
     return table, time.perf_counter() - started
 
 
-def sweep(spark: SparkSession, data_dir: str, feature_sets, stem_mode: str = "both",
-          model_params: dict | None = None, learner: str = "gradient_boosting",
-          on_rows=None) -> list[tuple]:
-    """Evaluate feature sets per stemming variant; one wide matrix per variant.
+def sweep_matrices(matrices: dict[bool, tuple[DataFrame, float]], feature_sets, learner: str,
+                   model_params: dict | None = None) -> list[tuple]:
+    """Evaluate feature sets on the matrix of each stemming variant, given with its build seconds.
 
-    All sets of a variant are fitted together, so each is given its share of the
-    time.  ``on_rows(rows)`` is called as each variant completes (used to append
-    results durably); the rows are also returned.
+    A set's time is that of its own holdout fit and its columns' share of the
+    time it took to build the matrix.
     """
-    feature_sets = [validate_feature_set(s) for s in feature_sets]
+    cases = [(place, stem, s) for place, stem in enumerate(matrices) for s in feature_sets]
+    scores = score_candidates([matrix for matrix, _ in matrices.values()],
+                              [(place, M.learner(learner, feature_columns(s), model_params))
+                               for place, _, s in cases])
     rows = []
-    for stem in stem_variants(stem_mode):
-        started = time.perf_counter()
-        matrix, _ = wide_matrix(spark, data_dir, _union_families(feature_sets), stem)
-        scores = score_candidates(matrix, [(learner, feature_columns(s), model_params)
-                                           for s in feature_sets])
-        share = (time.perf_counter() - started) / max(len(feature_sets), 1)
-        done = [(list(s), len(s), stem, split, *summarize_folds(folds), share)
-                for s, (split, folds) in zip(feature_sets, scores)]
-        if on_rows is not None:
-            on_rows(done)
-        rows.extend(done)
+    for (_, stem, s), own in zip(cases, scores):
+        matrix, seconds = matrices[stem]
+        built = [c for c in feature_columns(ALL_FAMILIES) if c in matrix.columns]
+        rows.append((list(s), len(s), stem, own.rmse_split, own.mean, own.deviation,
+                     own.seconds + seconds * len(feature_columns(s)) / len(built)))
     return rows
 
 
+def sweep(spark: SparkSession, data_dir: str, feature_sets, stem_mode: str = "both",
+          model_params: dict | None = None, learner: str = "gradient_boosting") -> list[tuple]:
+    """Evaluate feature sets per stemming variant; one wide matrix per variant."""
+    feature_sets = [validate_feature_set(s) for s in feature_sets]
+    matrices = {stem: wide_matrix(spark, data_dir, _union_families(feature_sets), stem)
+                for stem in stem_variants(stem_mode)}
+    return sweep_matrices(matrices, feature_sets, learner, model_params)
+
+
 def _sweep_frame(spark, rows) -> DataFrame:
     return spark.createDataFrame(rows, SWEEP_SCHEMA).orderBy("rmse_cv", R.features_text())
 
@@ -154,10 +162,7 @@ def add_one_benchmark(spark: SparkSession, data_dir: str, stem_mode: str = "both
                       model_params: dict | None = None,
                       learner: str = "gradient_boosting") -> DataFrame:
     """The seven-family base set alone and with each of three added families."""
-    base = PRESETS["no_tfidf_7"]
-    sets = [base] + [base + [extra] for extra in
-                     ("edit_distance", "numeric_unit_consistency", "query_category_match")]
-    return _sweep_frame(spark, sweep(spark, data_dir, sets, stem_mode, model_params, learner))
+    return _sweep_frame(spark, sweep(spark, data_dir, ADD_ONE_SETS, stem_mode, model_params, learner))
 
 
 SEARCH_COLUMNS = ["features", "num_features", "stemming", "rmse_split", "rmse_cv", "rmse_std",
@@ -206,36 +211,32 @@ def feature_search(spark: SparkSession, data_dir: str, search_mode: str = "defau
     for stem in stem_variants(stem_mode):
         todo = [s for s in sets if (tuple(s), stem) not in done]
         if todo:
-            sweep(spark, data_dir, todo, "stemmed" if stem else "unstemmed", model_params,
-                  on_rows=append)
+            append(sweep(spark, data_dir, todo, "stemmed" if stem else "unstemmed", model_params))
     new_rows = spark.read.schema(history.schema).parquet(appended)
     merged = R.merge_results(history.unionByName(new_rows))
     return merged.select(*SEARCH_COLUMNS)
 
 
-def _tuned(spark, data_dir, n_iter: int, seed: int = 42):
-    return tuned_state(spark, data_dir, n_iter, seed)[0]
-
-
-def _winner(tuning: DataFrame) -> tuple[str, dict]:
+def winner(tuning: DataFrame) -> tuple[str, dict]:
     """Name and parameters of the selected finalist."""
     row = tuning.where("selected").first()
     return row["finalist"], dict(row["best_params"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str, stem: bool = True,
-                       n_iter: int = 10, tuning: DataFrame | None = None) -> DataFrame:
+                       n_iter: int = 10) -> DataFrame:
     """Impurity importances of all 20 columns in the tuned winner."""
-    tuning = tuning if tuning is not None else _tuned(spark, data_dir, n_iter)
-    matrix, _ = wide_matrix(spark, data_dir, ALL_FAMILIES, stem)
+    tuning = model_jobs.tuning_table(spark, model_jobs.tuned_finalists(spark, data_dir, n_iter))
+    return importances(wide_matrix(spark, data_dir, ALL_FAMILIES, stem)[0], *winner(tuning))
+
+
+def importances(matrix: DataFrame, learner: str, params: dict) -> DataFrame:
+    """Rank all feature columns by their importance in a model of the graded rows."""
     cols = feature_columns(ALL_FAMILIES)
-    name, params = _winner(tuning)
-    model = M.learner(name, cols, params).fit(matrix)
-    weights = model.importances if name in M.BOOSTED \
-        else model.stages[-1].featureImportances.toArray()
+    weights = M.learner(learner, cols, params).fit(matrix).importances
     rows = sorted(zip(cols, [float(w) for w in weights]), key=lambda r: (-r[1], r[0]))
-    ranked = [(name, w, i + 1) for i, (name, w) in enumerate(rows)]
-    return spark.createDataFrame(ranked, "feature string, importance double, rank int")
+    return matrix.sparkSession.createDataFrame([(name, w, i) for i, (name, w) in enumerate(rows, 1)],
+                                               "feature string, importance double, rank int")
 
 
 def clip_round(col) -> F.Column:
@@ -257,8 +258,6 @@ def best_set(spark, data_dir) -> tuple[list[str], bool]:
 def fit_scoring_model(spark, data_dir, families, stem, model_params=None,
                       learner: str = "gradient_boosting"):
     """Fit the scoring model on all graded pairs; returns (model, idf state)."""
-    from shelfrank.operators.features import stemmed_descriptions, stemmed_pairs
-    from shelfrank.operators.tfidf import fit_idf
     train, test, desc, attrs = _inputs(spark, data_dir)
     idf = None
     if "tfidf_similarity" in families:
@@ -294,74 +293,68 @@ def predict_unlabeled(spark: SparkSession, data_dir: str, model_params: dict | N
 # --- the whole experiment -----------------------------------------------------
 
 def run_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   n_iter: int = 10, bags: int = 45, sweep_sets=None,
-                   stem_mode: str = "both", run_id: str | None = None) -> dict:
-    """Profile, baseline, comparison, tuning, sweep, importance, scoring, add-one.
+                   n_iter: int = 10, bags: int = 45, stem_mode: str = "both") -> Stages:
+    """Profile, baseline, comparison, tuning, sweep, importances and scores, stage by stage.
 
-    Returns a dict of stage outcomes and the summary fields; every table the
-    run produces is written under ``out_dir``.
+    The matrix of each stemming variant holds all families and all pairs and
+    serves every later stage.  A run that was stopped goes on after its last
+    finished stage when it is started again with the same ``out_dir``.
     """
-    from shelfrank.plans import model_jobs, report_jobs
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_seed42")
-    out = out_dir or scratch_path(spark, f"runs/{run_id}")
-    stages = []
-
-    def stage(name, fn):
-        started = time.perf_counter()
-        value = fn()
-        stages.append((name, time.perf_counter() - started))
-        return value
-
-    stage("profile", lambda: report_jobs.dataset_summary(spark, data_dir)
-          .write.mode("overwrite").json(f"{out}/dataset_summary"))
-    baseline = stage("baseline", lambda: model_jobs.baseline_run(
-        spark, data_dir, stem_mode, n_estimators=bags).collect())
-    comparison = stage("compare", lambda: model_jobs.compare_models(spark, data_dir))
-    comparison.write.mode("overwrite").option("header", True).csv(f"{out}/model_comparison")
-    tuning = stage("tune", lambda: _tuned(spark, data_dir, n_iter).cache())
-    tuning.write.mode("overwrite").json(f"{out}/tune_best_params")
-    finalist, params = _winner(tuning)
-    sets = sweep_sets or list(PRESETS.values())
-    sweep_rows = stage("sweep", lambda: sweep(spark, data_dir, sets, stem_mode, params, finalist))
-    sweep_frame = _sweep_frame(spark, sweep_rows)
-    R.results_export(sweep_frame.withColumn("run_id", F.lit(run_id))
-                     .withColumn("search_mode", F.lit("custom"))
-                     .withColumn("random_seed", F.lit(42))
-                     .withColumn("written_at", F.current_timestamp())) \
-        .write.mode("overwrite").option("header", True).csv(f"{out}/feature_set_evaluation")
-    best = min(sweep_rows, key=lambda r: (r[4], ",".join(r[0]), not r[2]))
-    importance = stage("importance", lambda: feature_importance(
-        spark, data_dir, best[2], tuning=tuning))
-    importance.write.mode("overwrite").json(f"{out}/feature_importance")
-    model, idf = stage("fit_final", lambda: fit_scoring_model(
-        spark, data_dir, best[0], best[2], params, finalist))
+    out = out_dir or scratch_path(spark, "runs")
     train, test, desc, attrs = _inputs(spark, data_dir)
-    stage("score", lambda: write_predictions(
-        score_pairs(model, test, train, desc, attrs, best[0], best[2], idf), f"{out}/submission"))
-    add_one = stage("add_one", lambda: add_one_benchmark(
-        spark, data_dir, stem_mode, params, finalist))
-    add_one.write.mode("overwrite").parquet(f"{out}/add_one_benchmark")
-    return {
-        "run_id": run_id, "out": out, "stages": stages, "baseline": baseline,
-        "best_model": finalist, "model_params": params, "best_row": best,
-        "top_features": [r["feature"] for r in importance.orderBy("rank").limit(12).collect()],
-        "stem_mode": stem_mode,
-    }
-
-
-# Tuning draws, baseline bags and stemming variants of one whole-experiment run.
-RUN_DEFAULTS = {"n_iter": 10, "bags": 45, "stem_mode": "both"}
+    stages = Stages(spark, out, {"data": data_dir, "draws": n_iter, "bags": bags, "variants": stem_mode})
+    stages.table("dataset_summary", lambda: profile.dataset_summary(train))
+    matrices = {}
+    for stem in stem_variants(stem_mode):
+        name = "matrix_stemmed" if stem else "matrix_unstemmed"
+        matrix = stages.table(name, lambda stem=stem: feature_matrix(train, test, desc, attrs, ALL_FAMILIES, stem))
+        matrices[stem] = matrix, stages.seconds[name]
+    graded = {stem: (matrix.where("is_train"), seconds) for stem, (matrix, seconds) in matrices.items()}
+    main = next(iter(graded.values()))[0]
+    cols = feature_columns(model_jobs.WITH_TFIDF)
+    stages.table("baseline", lambda: model_jobs.baseline({s: m for s, (m, _) in graded.items()}, bags))
+    stages.table("model_comparison", lambda: model_jobs.compare(by_id(main), cols))
+    learner, params = winner(stages.table("tuning", lambda: model_jobs.tuning_table(
+        spark, model_jobs.tune(main, cols, n_iter))))
+
+    def evaluate() -> DataFrame:
+        # The presets and the sets of the add-one benchmark are fitted together.
+        rows = sweep_matrices(graded, [*PRESETS.values(), *ADD_ONE_SETS[1:]], learner, params)
+        return spark.createDataFrame(rows, SWEEP_SCHEMA)
+
+    best = stages.table("feature_sets", evaluate).where(~F.col("features").isin(
+        *[F.lit(s) for s in ADD_ONE_SETS[1:]])).orderBy("rmse_cv", R.features_text(), F.desc("stemming")).first()
+    matrix = matrices[best.stemming][0]
+    stages.table("feature_importance", lambda: importances(matrix.where("is_train"), learner, params))
+
+    def score() -> DataFrame:
+        model = M.learner(learner, feature_columns(best.features), params).fit(matrix.where("is_train"))
+        return model.transform(matrix.where("not is_train")).select(
+            "id", clip_round(F.col("prediction")).alias("relevance"))
+
+    stages.table("predictions", score)
+
+    def summary() -> DataFrame:
+        top = stages.table("feature_importance", lambda: None).orderBy("rank").limit(12).collect()
+        record = (
+            out.rstrip("/").rsplit("/", 1)[-1], learner, list(best.features), params,
+            (best.rmse_split, best.rmse_cv, best.rmse_std, best.train_time_s, best.num_features),
+            [r.feature for r in top], dict(stages.paths),
+            (dt.datetime.now(dt.timezone.utc), stem_mode, best.stemming, 42, data_dir))
+        return spark.createDataFrame([record], SUMMARY_SCHEMA)
+
+    stages.table("results_summary", summary)
+    return stages
 
 
 def full_relevance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       n_iter: int = RUN_DEFAULTS["n_iter"], bags: int = RUN_DEFAULTS["bags"],
-                       stem_mode: str = RUN_DEFAULTS["stem_mode"]) -> DataFrame:
-    """Run the whole experiment; one row per stage with its time and output folder."""
-    outcome = run_experiment(spark, data_dir, out_dir, n_iter, bags, stem_mode=stem_mode)
-    rows = [(name, secs) for name, secs in outcome["stages"]]
-    return spark.createDataFrame(rows, "stage string, seconds double") \
-        .withColumn("run_id", F.lit(outcome["run_id"])) \
-        .withColumn("output", F.lit(outcome["out"]))
+                       n_iter: int = 10, bags: int = 45, stem_mode: str = "both") -> DataFrame:
+    """Run the whole experiment; one row per stage with its time and the table it wrote."""
+    stages = run_experiment(spark, data_dir, out_dir, n_iter, bags, stem_mode)
+    write_predictions(spark.read.parquet(stages.paths["predictions"]), f"{stages.out}/submission")
+    return spark.createDataFrame([(i, name, stages.seconds[name], path) for i, (name, path)
+                                  in enumerate(stages.paths.items(), 1)],
+                                 "position int, stage string, seconds double, output string")
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -387,18 +380,9 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 def run_summary_record(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       n_iter: int = RUN_DEFAULTS["n_iter"], bags: int = RUN_DEFAULTS["bags"],
-                       stem_mode: str = RUN_DEFAULTS["stem_mode"]) -> DataFrame:
-    """Run the experiment and write its nested summary record as JSON."""
-    o = run_experiment(spark, data_dir, out_dir, n_iter, bags, stem_mode=stem_mode)
-    features, n, stem, split, cv, std, secs = o["best_row"]
-    artifacts = {name: f"{o['out']}/{name}" for name in (
-        "dataset_summary", "model_comparison", "tune_best_params", "feature_set_evaluation",
-        "feature_importance", "submission", "add_one_benchmark")}
-    record = (o["run_id"], o["best_model"], features, o["model_params"],
-              (split, cv, std, secs, n), o["top_features"], artifacts,
-              (dt.datetime.now(dt.timezone.utc), o["stem_mode"], stem, 42, data_dir))
-    frame = spark.createDataFrame([record], SUMMARY_SCHEMA)
-    frame.coalesce(1).write.mode("overwrite").json(f"{o['out']}/results_summary")
-    return spark.read.schema(SUMMARY_SCHEMA).json(f"{o['out']}/results_summary")
-
+                       n_iter: int = 10, bags: int = 45, stem_mode: str = "both") -> DataFrame:
+    """Run the experiment, or go on with it, and write its nested summary record as JSON."""
+    stages = run_experiment(spark, data_dir, out_dir, n_iter, bags, stem_mode)
+    record = spark.read.parquet(stages.paths["results_summary"])
+    record.coalesce(1).write.mode("overwrite").json(f"{stages.out}/summary_record")
+    return spark.read.schema(SUMMARY_SCHEMA).json(f"{stages.out}/summary_record")

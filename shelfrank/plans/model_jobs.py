@@ -2,15 +2,11 @@
 
 Every job builds the feature matrix it needs once, materializes it (a reliable
 checkpoint when the session has a checkpoint folder), and lets all fits read
-that narrow numeric table; no fit re-runs the text pipeline.  The fitting
-table is then coalesced to a partition count sized by rows, so small fits do
-not pay for hundreds of empty tasks and large ones stay spread out.
+that narrow numeric table; no fit re-runs the text pipeline.
 """
 
 from __future__ import annotations
 
-import hashlib
-import math
 import time
 
 import numpy as np
@@ -20,31 +16,33 @@ from pyspark.sql import types as T
 
 from shelfrank.operators import models as M
 from shelfrank.operators.evaluation import (
-    fit_holdout, fold_scores, paired_ttest as ttest, rmse, score_candidates, summarize_folds,
-    with_split,
+    FOLD_SCORES, Scores, evaluate_model as evaluate, fit_holdout, fold_scores, paired_ttest as ttest,
+    rmse, score_candidates, with_split,
 )
 from shelfrank.operators.matrix import feature_columns, feature_matrix
 from shelfrank.operators.neighbors import knn_predict, knn_predict_approx
 from shelfrank.operators.splits import cv_folds as assign_folds
 from shelfrank.operators.splits import holdout_split as assign_holdout
-from shelfrank.session import checkpoint_dir, materialize, scratch_path
-from shelfrank.sources.tables import path_exists, read_tables
+from shelfrank.session import materialize, scratch_path
+from shelfrank.sources.tables import read_tables
 
 BASELINE = ["query_length", "common_words"]
 WITH_TFIDF = ["query_length", "common_words", "tfidf_similarity"]
-ROWS_PER_PARTITION = 200_000
+FITTING_PARTS = 32
 
 
-def fitting_table(matrix: DataFrame) -> DataFrame:
-    """Materialize a matrix and place its rows by id for model fitting.
+def by_id(matrix: DataFrame) -> DataFrame:
+    """Place the rows of a matrix by id, in the same parts whatever its size and origin.
 
-    Fits sample rows and sum floats in the order of rows and partitions.  Both
-    depend on the rows alone here, not on the session or on how joins ran, so
-    the same seed and data give the same model.
+    Sums of floats depend on the order of rows, so the same seed and data give
+    the same model however the joins before it ran.
     """
-    table = materialize(matrix)
-    parts = max(1, math.ceil(table.count() / ROWS_PER_PARTITION))
-    return table.repartition(parts, "id").sortWithinPartitions("id")
+    return matrix.repartition(FITTING_PARTS, "id").sortWithinPartitions("id")
+
+
+def fitting_table(matrix: DataFrame) -> DataFrame:
+    """Materialize a matrix and place its rows for model fitting."""
+    return by_id(materialize(matrix))
 
 
 def build_matrix(spark: SparkSession, data_dir: str, families, stem: bool = True,
@@ -136,7 +134,6 @@ EVALUATION_SCHEMA = T.StructType([
 
 
 def evaluate_model(spark, data_dir, name: str = "gradient_boosting", **params):
-    from shelfrank.operators.evaluation import evaluate_model as evaluate
     matrix = build_matrix(spark, data_dir, BASELINE)
     cols = feature_columns(BASELINE)
     row = evaluate(name, lambda: M.gradient_boosting(cols, **params), matrix)
@@ -144,24 +141,23 @@ def evaluate_model(spark, data_dir, name: str = "gradient_boosting", **params):
                                  EVALUATION_SCHEMA)
 
 
+BASELINE_SCHEMA = "stemming boolean, rmse_split double, train_time_s double"
+
+
 def baseline_run(spark, data_dir, stem_mode: str = "both", n_estimators: int = 45):
-    """Bagged binned boosting on query length and word overlap per variant.
+    """Bagged binned boosting on query length and word overlap per variant."""
+    matrices = {stem: build_matrix(spark, data_dir, BASELINE, stem) for stem in stem_variants(stem_mode)}
+    return baseline(matrices, n_estimators)
 
-    The variants are fitted together; each is given its share of the time.
-    """
-    schema = T.StructType([
-        T.StructField("stemming", T.BooleanType()), T.StructField("rmse_split", T.DoubleType()),
-        T.StructField("train_time_s", T.DoubleType()),
-    ])
-    variants = stem_variants(stem_mode)
-    parts = [with_split(build_matrix(spark, data_dir, BASELINE, stem)) for stem in variants]
-    started = time.perf_counter()
+
+def baseline(matrices: dict[bool, DataFrame], n_estimators: int = 45) -> DataFrame:
+    """The baseline's holdout error and fit time on the graded rows of each variant's matrix."""
+    parts = [with_split(matrix) for matrix in matrices.values()]
     models = M.bagging(feature_columns(BASELINE), n_estimators=n_estimators) \
         .fit_each([part.where(~F.col("holdout")) for part in parts])
-    seconds = (time.perf_counter() - started) / len(variants)
-    rows = [(stem, rmse(model.transform(part.where(F.col("holdout")))), seconds)
-            for stem, model, part in zip(variants, models, parts)]
-    return spark.createDataFrame(rows, schema)
+    rows = [(stem, rmse(model.transform(part.where(F.col("holdout")))), model.seconds)
+            for stem, model, part in zip(matrices, models, parts)]
+    return parts[0].sparkSession.createDataFrame(rows, BASELINE_SCHEMA)
 
 
 def stem_variants(stem_mode: str) -> list[bool]:
@@ -182,8 +178,11 @@ COMPARISON_MODELS = {
 def compare_models(spark, data_dir, families=None):
     """Holdout RMSE and fit time of five regressors on one matrix."""
     families = families or WITH_TFIDF
-    matrix = build_matrix(spark, data_dir, families)
-    cols = feature_columns(families)
+    return compare(build_matrix(spark, data_dir, families), feature_columns(families))
+
+
+def compare(matrix: DataFrame, cols: list[str]) -> DataFrame:
+    """Compare the five regressors on the graded rows of a matrix."""
     rows = []
     for name, make in COMPARISON_MODELS.items():
         _, predictions, seconds = fit_holdout(make(cols), matrix)
@@ -196,7 +195,7 @@ def compare_models(spark, data_dir, families=None):
     value = rmse(scored)
     rows.append(("knn_regression", value, time.perf_counter() - started))
     schema = "model string, rmse double, train_time_s double"
-    return spark.createDataFrame(rows, schema).orderBy("rmse", "model")
+    return matrix.sparkSession.createDataFrame(rows, schema).orderBy("rmse", "model")
 
 
 # --- tuning ------------------------------------------------------------------
@@ -221,20 +220,20 @@ def draw_parameters(finalist: str, n_iter: int, seed: int) -> list[dict]:
 FINALISTS = ["hist_gradient_boosting", "random_forest"]
 
 
-def tune(matrix: DataFrame, cols, n_iter: int = 10, seed: int = 42, k: int = 5):
-    """Per finalist: (best params, its CV RMSE, its fold-score table).
+def tune(matrix: DataFrame, cols, n_iter: int = 10, seed: int = 42,
+         k: int = 5) -> dict[str, tuple[dict, Scores]]:
+    """Per finalist: its best parameters and their scores.
 
-    All draws of both finalists are scored on the same k folds; the best draw is
-    the one with the lowest mean fold RMSE.
+    All draws of both finalists are fitted together on the same k folds; the best
+    draw is the one with the lowest mean fold RMSE.
     """
-    candidates = [(name, cols, params) for name in FINALISTS
-                  for params in draw_parameters(name, n_iter, seed)]
-    tables = [folds for _, folds in score_candidates(matrix, candidates, seed, k, holdout=False)]
+    candidates = [(name, params) for name in FINALISTS for params in draw_parameters(name, n_iter, seed)]
+    scores = score_candidates([matrix], [(0, M.learner(name, cols, params)) for name, params in candidates],
+                              seed, k, holdout=False)
     out = {}
-    for (name, _, params), scores in zip(candidates, tables):
-        mean, _ = summarize_folds(scores)
-        if name not in out or mean < out[name][1]:
-            out[name] = (params, mean, scores)
+    for (name, params), own in zip(candidates, scores):
+        if name not in out or own.mean < out[name][1].mean:
+            out[name] = params, own
     return out
 
 
@@ -245,53 +244,21 @@ TUNING_SCHEMA = T.StructType([
 ])
 
 
-def tuning_table(spark, tuned) -> DataFrame:
-    boost = tuned["hist_gradient_boosting"][1]
-    forest = tuned["random_forest"][1]
-    winner = "hist_gradient_boosting" if boost <= forest else "random_forest"
-    rows = [(name, tuned[name][0], tuned[name][1], name == winner) for name in FINALISTS]
+def tuning_table(spark, tuned: dict[str, tuple[dict, Scores]]) -> DataFrame:
+    winner = min(FINALISTS, key=lambda name: tuned[name][1].mean)
+    rows = [(name, tuned[name][0], tuned[name][1].mean, name == winner) for name in FINALISTS]
     return spark.createDataFrame(rows, TUNING_SCHEMA)
 
 
-def tuned_state(spark: SparkSession, data_dir: str, n_iter: int = 10, seed: int = 42):
-    """(tuning table, {finalist: fold-score table of its best draw}).
-
-    The search is the expensive part of tuning, and three jobs need its
-    outcome (the finalists, the t-test and the importances).  When the session
-    has a checkpoint folder, the outcome is saved there, keyed by input folder,
-    draw count and seed, and later calls read it back instead of searching
-    again.
-    """
-    root = None
-    folder = checkpoint_dir(spark)
-    if folder:
-        key = hashlib.md5(f"{data_dir}|{n_iter}|{seed}".encode()).hexdigest()
-        root = f"{folder.rstrip('/')}/tuning_state/{key}"
-        if path_exists(spark, f"{root}/_complete"):
-            table = spark.read.schema(TUNING_SCHEMA).json(f"{root}/table")
-            folds = spark.read.parquet(f"{root}/folds")
-            return table, {name: folds.where(F.col("finalist") == name).drop("finalist")
-                           for name in FINALISTS}
-    matrix = build_matrix(spark, data_dir, WITH_TFIDF)
-    tuned = tune(matrix, feature_columns(WITH_TFIDF), n_iter, seed)
-    table = tuning_table(spark, tuned)
-    folds = {name: tuned[name][2] for name in FINALISTS}
-    if root:
-        table.coalesce(1).write.mode("overwrite").json(f"{root}/table")
-        combined = None
-        for name, scores in folds.items():
-            tagged = scores.withColumn("finalist", F.lit(name))
-            combined = tagged if combined is None else combined.unionByName(tagged)
-        combined.coalesce(1).write.mode("overwrite").parquet(f"{root}/folds")
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite") \
-            .parquet(f"{root}/_complete")
-    return table, folds
+def tuned_finalists(spark: SparkSession, data_dir: str, n_iter: int = 10, seed: int = 42):
+    """Best parameters and scores of both finalists on length, overlap and TF-IDF features."""
+    return tune(build_matrix(spark, data_dir, WITH_TFIDF), feature_columns(WITH_TFIDF), n_iter, seed)
 
 
 def tune_finalists(spark, data_dir, n_iter: int = 10, seed: int = 42,
                    out_dir: str | None = None):
     """Random search for both finalists; writes the best-parameters record."""
-    table, _ = tuned_state(spark, data_dir, n_iter, seed)
+    table = tuning_table(spark, tuned_finalists(spark, data_dir, n_iter, seed))
     out = out_dir or scratch_path(spark, "tuning")
     table.coalesce(1).write.mode("overwrite").json(out)
     return spark.read.schema(TUNING_SCHEMA).json(out)
@@ -299,5 +266,5 @@ def tune_finalists(spark, data_dir, n_iter: int = 10, seed: int = 42,
 
 def paired_ttest(spark, data_dir, n_iter: int = 10, seed: int = 42):
     """t-test of the best draws' fold RMSE, boosting minus forest."""
-    _, folds = tuned_state(spark, data_dir, n_iter, seed)
-    return ttest(folds["hist_gradient_boosting"], folds["random_forest"])
+    tuned = tuned_finalists(spark, data_dir, n_iter, seed)
+    return ttest(*[spark.createDataFrame(tuned[name][1].folds, FOLD_SCORES) for name in FINALISTS])

@@ -138,3 +138,9 @@ def test_fitting_rows_lie_alike_however_they_came(spark):
     matrix = spark.range(500).withColumn("x", F.rand(3))
     layouts = [fitting_table(matrix.repartition(n)).select("id", F.spark_partition_id()).collect() for n in (3, 7)]
     assert layouts[0] == layouts[1]
+
+
+def test_places_of_fitting_rows_do_not_depend_on_their_number(spark):
+    from shelfrank.plans.model_jobs import by_id
+    few, many = (by_id(spark.range(n)).select("id", F.spark_partition_id().alias("part")) for n in (1000, 300_000))
+    assert few.exceptAll(many).count() == 0

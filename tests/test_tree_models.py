@@ -1,10 +1,10 @@
-"""Boosted fits in shared passes: against brute force, and alike however rows lie."""
+"""Many tree fits at once: against brute force, and alike however rows lie."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import shared_boosting as B
+from shelfrank.operators import tree_models as B
 
 
 @pytest.fixture(scope="module")
@@ -19,8 +19,8 @@ def rows(spark):
 def test_first_split_equals_brute_force():
     rng = np.random.default_rng(1)
     bins, residual = rng.integers(0, 6, (80, 2)).astype(np.uint8), rng.integers(-9, 9, 80) / 8
-    tree, _ = B.grow_branch(bins, np.ones(80, np.uint8), residual, np.array([0, 6, 12]), 1,
-                            B.BoostedFit(("a", "b"), "used", min_leaf=5))
+    tree, *_ = B.grow_branch(bins, np.ones(80, np.uint8), residual, np.array([0, 6, 12]), 1,
+                            B.TreeFit(("a", "b"), "used", min_leaf=5))
     errors = {}
     for column in range(2):
         for cut in range(5):
@@ -31,14 +31,21 @@ def test_first_split_equals_brute_force():
     assert (tree.nodes["column"][0], tree.nodes["cut"][0]) == min(errors, key=errors.get)
 
 
-def test_same_trees_by_branches_and_by_sums(rows, monkeypatch):
-    fits = [B.BoostedFit(("a", "b"), "used", rounds=2, depth=3, min_leaf=3)]
-    whole = B.fit_boosted([rows], fits)[0]
+@pytest.mark.parametrize("forest", [False, True])
+def test_same_trees_in_one_task_and_in_passes(rows, monkeypatch, forest):
+    fits = [B.TreeFit(("a", "b"), "used", rounds=3, depth=4, min_leaf=3, forest=forest, rate=1.0 if forest else 0.1),
+            B.TreeFit(("b",), "used", rounds=2, depth=1)]
+    whole, other = B.fit_trees([rows], fits)
+    errors = B.fit_errors([rows], fits)
     monkeypatch.setattr(B, "BRANCH_ROWS", 60)
-    split = B.fit_boosted([rows.repartition(3)], fits)[0]
+    monkeypatch.setattr(B, "BLOCK_ROWS", 90)
+    monkeypatch.setattr(B, "PASSES_PER_SAVE", 2)
+    split, _ = B.fit_trees([rows.repartition(3)], fits)
     values = rows.toPandas()
-    assert np.allclose(whole.predict(values), split.predict(values), atol=1e-5)
-    (n, error), = B.left_out_errors([rows], fits, [whole])
+    assert np.allclose(whole.predict(values), split.predict(values), atol=1e-9)
+    assert len(whole.trees) == len(split.trees) == (3 if forest else 4) and whole.importances.sum() == pytest.approx(1)
+    assert [e[:2] for e in B.fit_errors([rows], fits)] == [pytest.approx(e[:2]) for e in errors]
+    (n, error), = B.left_out_errors([rows], fits[:1], [whole])
     rest = values[values.used == 0]
     assert n == len(rest)
     assert error == pytest.approx(np.sqrt(np.mean((rest.relevance - whole.predict(rest)) ** 2)))
@@ -46,4 +53,4 @@ def test_same_trees_by_branches_and_by_sums(rows, monkeypatch):
 
 def test_a_fit_without_rows_fails(rows):
     with pytest.raises(ValueError):
-        B.fit_boosted([rows.withColumn("none", F.lit(0))], [B.BoostedFit(("a",), "none")])
+        B.fit_trees([rows.withColumn("none", F.lit(0))], [B.TreeFit(("a",), "none")])
