@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import attributes as attrs
-from shelfrank.operators import stemming
+from shelfrank.operators import search, spelling, stemming
 from shelfrank.operators.features import FAMILY_COLUMNS, stemmed_descriptions, stemmed_pairs
 from shelfrank.operators.matrix import feature_columns, feature_matrix
 from shelfrank.operators.pairs import load_pairs as build_pairs
 from shelfrank.operators.tfidf import fit_idf
 from shelfrank.session import scratch_path
+from shelfrank.sources.exports import ingest_exports
 from shelfrank.sources.tables import read_tables
 
 PAIR_INPUTS = ["train_pairs", "test_pairs", "product_descriptions"]
@@ -38,6 +39,21 @@ def load_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.parquet(out)
 
 
+def read_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the exported files of all four raw inputs, write a typed table of each, return all records."""
+    return ingest_exports(read_tables(spark, data_dir, ["raw_exports"])["raw_exports"], out_dir)
+
+
+def catalog_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best products of the whole catalog for every distinct query."""
+    return search.search(*_inputs(spark, data_dir, PAIR_INPUTS)[:3], k)
+
+
+def spelling_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair's query with words that the catalog does not know corrected."""
+    return spelling.corrected_queries(*_inputs(spark, data_dir, PAIR_INPUTS)[:3])
+
+
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, desc, _ = _inputs(spark, data_dir, PAIR_INPUTS)
     return stemming.stem_corpus(train, test, desc)

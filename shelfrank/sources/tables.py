@@ -49,6 +49,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("body", T.StringType()),
         T.StructField("modified_at", T.TimestampType()),
     ]),
+    "raw_exports": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
 }
 
 
