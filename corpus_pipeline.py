@@ -51,6 +51,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``."""
     scratch = Scratch(spark)
     docs = jobs.read(spark, sf_dir, "documents")
+    last = None
     for name, stage in STAGES:
-        docs = scratch.table(stage(spark, docs, sf_dir), name.split()[0].lower())
+        name = name.split()[0].lower()
+        docs = scratch.table(stage(spark, docs, sf_dir), name)
+        if last:
+            scratch.drop(last)
+        last = name
     return docs

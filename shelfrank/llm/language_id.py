@@ -234,13 +234,19 @@ def _summary(model: LanguageModel | None, text: str | None, path: np.ndarray,
     return model.languages[main], float(letters[main] / letters.sum()), spans
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel | None, least_share: float = 0.5) -> DataFrame:
-    """The documents of which one learned language holds ``least_share`` or more; all columns are kept.
+def in_known_language(docs: DataFrame, model: LanguageModel | None, least_share: float = 0.5,
+                      penalty: float = SWITCH_PENALTY) -> DataFrame:
+    """The rows whose text one learned language holds to ``least_share`` or more; all columns are kept.
 
-    A document without an id, or one of several with the same id, stays if any text with that id does.
+    Rows are kept or dropped where they are read, so nothing is shuffled.
     """
-    known = identify(docs, model).where(
-        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_share))
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    ids = known.select(key.alias("_known")).distinct()
-    return docs.join(ids, key == F.col("_known"), "left_semi").select(docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            for rows, data, offsets in text_pieces(batch):
+                found = [_summary(own, text, *part) for text, *part in _labelled(own, rows, data, offsets, penalty)]
+                yield rows.filter(pa.array([lang != UNDETERMINED and share >= least_share for lang, share, _ in found]))
+
+    return docs.mapInArrow(scan, docs.schema)

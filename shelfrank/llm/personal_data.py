@@ -43,25 +43,53 @@ MOST_ROUNDS = 1000
 LEAST_VALUES = 3
 LEAST_SHARE = 0.6
 
+GROUPED = 200
 SPAN = "struct<start:int,kind:int,end:int,value:string,before:string>"
 
 
-def spans(text: str, pattern: str, kind: int) -> Column:
-    """All matches with their places, in code points, and up to 40 characters before each."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # Cutting the text at the matches tells how far apart they are.
-    gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once even where ``use`` loops over it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _total(widths: Column, first: Column) -> Column:
+    """The sum of the first so many entries."""
+    return F.aggregate(F.slice(widths, F.lit(1), first), F.lit(0), lambda a, b: a + b)
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.char_length(pair["gap"])
-        end = begin + F.char_length(pair["value"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        pair["value"].alias("value"), F.right(pair["gap"], F.lit(40)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("value")), lambda p: p["value"].isNotNull())
-    return F.aggregate(pairs, start, add, lambda state: state["out"])
+def spans(text: str, pattern: str, kind: int) -> Column:
+    """All matches with their places, in code points, and the whole words among the 40 characters before each.
+
+    Cutting the text at the matches tells how far apart they are.  Distances are
+    summed up within groups of ``GROUPED`` matches and over the groups before,
+    so a text with very many matches takes little longer for each.
+    """
+    pairs = F.transform(
+        F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                              F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")),
+                 lambda p: p["value"].isNotNull()),
+        lambda p: F.struct(p["gap"].alias("gap"), p["value"].alias("value"),
+                           (F.char_length(p["gap"]) + F.char_length(p["value"])).alias("width")))
+
+    def span(pair: Column, before: Column) -> Column:
+        begin = before + F.char_length(pair["gap"])
+        # A word that is cut off is none: only what follows the next blank is kept.
+        near = F.when(F.char_length(pair["gap"]) > 40, F.regexp_replace(F.right(pair["gap"], F.lit(41)), r"^\S+", "")
+                      ).otherwise(pair["gap"])
+        return F.struct(begin.alias("start"), F.lit(kind).alias("kind"), (before + pair["width"]).alias("end"),
+                        pair["value"].alias("value"), near.alias("before"))
+
+    def grouped(all_pairs: Column) -> Column:
+        last = F.floor((F.greatest(F.size(all_pairs), F.lit(1)) - 1) / GROUPED).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(all_pairs, i * GROUPED + 1, F.lit(GROUPED)))
+
+    def placed(groups: Column) -> Column:
+        sums = F.transform(groups, lambda g: F.aggregate(g, F.lit(0), lambda a, p: a + p["width"]))
+        return _once(sums, lambda sums: F.flatten(F.transform(groups, lambda g, i: _once(
+            F.struct(_total(sums, i).alias("before"), F.transform(g, lambda p: p["width"]).alias("widths")),
+            lambda own: F.transform(g, lambda p, j: span(p, own["before"] + _total(own["widths"], j)))))))
+
+    return _once(pairs, lambda p: _once(grouped(p), placed))
 
 
 def _digits(value: Column) -> Column:
@@ -132,7 +160,8 @@ def trusted_patterns(found: DataFrame, scratch: Scratch, most_rounds: int = MOST
     links = scratch.table(found.groupBy("pattern", "value").agg(
         F.max(F.col("seed").cast("double")).alias("known")), "links")
     seeds = links.groupBy("value").agg(F.max("known").alias("known"))
-    values, last = seeds, 0
+    # Both sides of a join are written first: Spark can then split it at a frequent value or pattern.
+    values, last = scratch.table(seeds, "values"), 0
     for turn in range(most_rounds):
         trusted = scratch.table(
             links.select("pattern", "value").join(values, "value").groupBy("pattern")
@@ -145,7 +174,8 @@ def trusted_patterns(found: DataFrame, scratch: Scratch, most_rounds: int = MOST
             return trusted
         last = count
         reached = links.join(trusted, "pattern").select("value", F.lit(1.0).alias("known"))
-        values = seeds.unionByName(reached).groupBy("value").agg(F.max("known").alias("known"))
+        scratch.drop("values")
+        values = scratch.table(seeds.unionByName(reached).groupBy("value").agg(F.max("known").alias("known")), "values")
     raise RuntimeError(f"patterns were still being added after {most_rounds} rounds")
 
 

@@ -126,13 +126,16 @@ def without_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> Data
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     known = texts.where("doc_id is not null and text is not null")
     halves = scratch.table(_smallest_halves(known, size), "halves")
-    repeated = (halves.groupBy("half").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").select("half"))
+    # Aggregates are written before they are joined, so that Spark can split the join of a window
+    # with very many documents.
+    repeated = scratch.table(
+        halves.groupBy("half").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last").select("half"), "repeated")
     candidates = (halves.join(repeated, "half").groupBy("doc_id")
                   .agg(F.collect_set("half").alias("halves")))
     found = scratch.table(_surviving_windows(known.join(candidates, "doc_id"), size), "windows")
     scratch.drop("halves")
-    # Written on its own, so that Spark can split the join of a window with very many documents.
+    scratch.drop("repeated")
     first = scratch.table(
         found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last").select("window", "first"), "firsts")

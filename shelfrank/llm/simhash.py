@@ -229,8 +229,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RA
     groups = connected_components(fingerprint_links(prints, radius), scratch)
     named = (prints.join(groups, F.col("fingerprint") == F.col("node"), "left")
              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
-    lowest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = named.join(lowest, "component").select("fingerprint", "component_id")
+    lowest = scratch.table(named.groupBy("component").agg(F.min("first").alias("component_id")), "lowest")
+    # Written first, so that Spark can split the join where a fingerprint is frequent.
+    labels = scratch.table(named.join(lowest, "component").select("fingerprint", "component_id"), "labels")
     return (own.join(labels, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     "component_id"))
@@ -242,7 +243,9 @@ def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, radius:
     Rows that repeat a doc_id are reduced to one; rows without one are kept.
     """
     groups = near_duplicates(docs.where("doc_id is not null"), size, radius)
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
-    known = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return known.unionByName(kept.where("doc_id is null"))
+    marked = groups.groupBy("doc_id").agg(F.min("component_id").alias("_first"), F.count("*").alias("_rows"))
+    marked = Scratch(docs.sparkSession).table(marked.where("_first != doc_id or _rows > 1"), "marked")
+    again = marked.where("_first = doc_id").select("doc_id")
+    # Only rows that repeat a doc_id are compared with each other.
+    once = docs.join(marked.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(docs.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -187,3 +188,30 @@ def test_labels_of_held_out_documents_teach_nothing(spark, out_dir):
         scores.append([sorted(map(tuple, job(spark, folder).collect()))
                        for job in (jobs.toxic_documents, jobs.good_documents)])
     assert scores[0] == scores[1] and len({r[2] for r in scores[0][0]}) > 2
+
+
+def plain_spans(text):
+    """Seeds by the forms as they are defined, leftmost first and without retries."""
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    digits = lambda v: "".join(c for c in v if c in "0123456789")
+    forms = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15)]
+    return sorted((m.start(), kind, m.end()) for kind, (form, valid) in enumerate(forms)
+                  for m in re.finditer(form, text) if valid(m.group()))
+
+
+def test_known_forms_equal_plain_patterns(spark):
+    # Made-up strings: fragments of addresses and numbers in random order.
+    draw = random.Random(3)
+    parts = ["a.b", "@", "x-1", ".", "10", "1.2.3.4", "256", " ", "+", "12 345", "(0)", "4111 1111 1111 1111", "é", "\n",
+             "79927398713", "-", "%", "\U0001F600", "+49 30 1234567"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(300)]
+    texts.append(" ".join(f"m{i}@x.org 10.0.{i % 256}.1" for i in range(3000)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.scan(docs).select("doc_id", "seeds").collect():
+        assert [(s["start"], s["kind"], s["end"]) for s in row["seeds"]] == plain_spans(texts[row["doc_id"]]), row["doc_id"]
