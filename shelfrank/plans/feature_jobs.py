@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import attributes as attrs
-from shelfrank.operators import search, spelling, stemming
-from shelfrank.operators.features import FAMILY_COLUMNS, stemmed_descriptions, stemmed_pairs
+from shelfrank.operators import drift, search, spelling, stemming
+from shelfrank.operators.features import ALL_FAMILIES, FAMILY_COLUMNS, stemmed_descriptions, stemmed_pairs
 from shelfrank.operators.matrix import feature_columns, feature_matrix
 from shelfrank.operators.pairs import load_pairs as build_pairs
 from shelfrank.operators.tfidf import fit_idf
@@ -54,6 +54,17 @@ def spelling_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.corrected_queries(*_inputs(spark, data_dir, PAIR_INPUTS)[:3])
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature is distributed differently among graded and ungraded pairs."""
+    return drift.feature_drift(feature_matrix(*_inputs(spark, data_dir), ALL_FAMILIES), feature_columns(ALL_FAMILIES))
+
+
+def query_mean_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean grade of the other graded pairs of each pair's query."""
+    train, test, _, _ = _inputs(spark, data_dir, ["train_pairs", "test_pairs"])
+    return drift.query_mean_relevance(stemmed_pairs(train, test, True))
+
+
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, desc, _ = _inputs(spark, data_dir, PAIR_INPUTS)
     return stemming.stem_corpus(train, test, desc)
