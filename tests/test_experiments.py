@@ -140,3 +140,12 @@ def test_times_count_fitting_and_own_columns(spark, folder):
     assert len({r["train_time_s"] for r in both}) == 2 and all(r["rmse_split"] > 0 for r in both)
     row = X.model_jobs.evaluate_model(spark, folder).first()
     assert row["train_time_s"] > 0 and row["rmse_cv"] > 0
+
+
+def test_a_restarted_stream_keeps_its_model(spark, folder, tmp_path, monkeypatch):
+    from shelfrank.plans import stream_jobs
+    out = str(tmp_path / "scores")
+    first = stream_jobs.score_stream(spark, folder, out, SMALL).collect()
+    monkeypatch.setattr(X, "fit_scoring_model", None)
+    again = stream_jobs.score_stream(spark, folder, out, SMALL).collect()
+    assert sorted(first) == sorted(again) and len(first) == spark.read.parquet(f"{folder}/test_pairs.parquet").count()
