@@ -11,13 +11,14 @@ from __future__ import annotations
 import math
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.operators.splits import fold_of, holdout_flag
-from shelfrank.operators.tree_models import LABEL, PREDICTION, Trees, fit_errors
+from shelfrank.operators.tree_models import LABEL, PREDICTION, Trees, fit_errors, fit_trees
 
 FOLD_SCORES = T.StructType([
     T.StructField("fold", T.IntegerType()), T.StructField("rows", T.LongType()),
@@ -97,6 +98,20 @@ def fold_scores(make_estimator, graded: DataFrame, seed: int = 42, k: int = 5) -
     return graded.sparkSession.createDataFrame(scores.folds, FOLD_SCORES)
 
 
+def out_of_fold_predictions(estimator: Trees, graded: DataFrame, seed: int = 42, k: int = 5) -> DataFrame:
+    """Add ``fold`` and ``prediction``, by a model fitted on the other folds, to every graded row.
+
+    The k models are fitted together.  A row whose fold holds all graded rows
+    cannot be predicted: ValueError.
+    """
+    parts = {f: f"_not_fold_{f}" for f in range(k)}
+    folded = with_folds(graded.where(F.col(LABEL).isNotNull()), seed, k)
+    counted = folded.select("*", *[(F.col("fold") != f).cast("int").alias(name) for f, name in parts.items()])
+    models = fit_trees([counted], [estimator.task(name) for name in parts.values()])
+    scored = [model.transform(folded.where(F.col("fold") == f)) for f, model in enumerate(models)]
+    return reduce(DataFrame.unionByName, scored)
+
+
 def evaluate_model(name: str, make_estimator, graded: DataFrame, seed: int = 42,
                    k: int = 5) -> dict:
     """Holdout RMSE and fit time; k-fold RMSE over the fitting part only."""

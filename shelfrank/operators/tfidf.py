@@ -63,7 +63,7 @@ def document_terms(docs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("c"), F.max("k_train").alias("k_train")))
 
 
-def _idf_from(doc_terms: DataFrame, n_docs: int) -> DataFrame:
+def idf_from(doc_terms: DataFrame, n_docs: int) -> DataFrame:
     doc_freq = (doc_terms.where(F.col("k_train") > 0)
                 .groupBy("term").agg(F.sum("k_train").alias("df")))
     return doc_freq.select(
@@ -71,7 +71,7 @@ def _idf_from(doc_terms: DataFrame, n_docs: int) -> DataFrame:
         (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
 
 
-def _training_pair_count(pairs: DataFrame) -> int:
+def training_pair_count(pairs: DataFrame) -> int:
     """N: every training pair is one document, with or without known terms."""
     return pairs.agg(F.count_if(F.col("is_train"))).first()[0] or 0
 
@@ -79,10 +79,10 @@ def _training_pair_count(pairs: DataFrame) -> int:
 def fit_idf(pairs: DataFrame, descriptions: DataFrame | None) -> DataFrame:
     """IDF table over the product text of the training rows of ``pairs``."""
     train = pairs.where(F.col("is_train"))
-    return _idf_from(document_terms(documents(train, descriptions)), _training_pair_count(train))
+    return idf_from(document_terms(documents(train, descriptions)), training_pair_count(train))
 
 
-def _weight_maps(counts: DataFrame, keys: list[str], idf: DataFrame,
+def weight_maps(counts: DataFrame, keys: list[str], idf: DataFrame,
                  vec: str, norm: str) -> DataFrame:
     """keys, vec (term -> c x idf over known terms), norm (its length)."""
     weighted = counts.join(idf.select("term", "idf"), "term") \
@@ -97,7 +97,7 @@ def query_weights(pairs: DataFrame, idf: DataFrame) -> DataFrame:
     counts = (pairs.select("q").distinct()
               .select("q", F.explode(terms(F.col("q"))).alias("term"))
               .groupBy("q", "term").agg(F.count(F.lit(1)).alias("c")))
-    return _weight_maps(counts, ["q"], idf, "qvec", "qnorm")
+    return weight_maps(counts, ["q"], idf, "qvec", "qnorm")
 
 
 def _cosine(qvec: Column, qnorm: Column, dvec: Column, dnorm: Column) -> Column:
@@ -119,8 +119,8 @@ def with_tfidf_similarity(pairs: DataFrame, descriptions: DataFrame | None,
         # The term counts feed both the fit and the weights, and the fitted
         # table both weight maps: compute each once.
         doc_terms = materialize(doc_terms)
-        idf = materialize(_idf_from(doc_terms, _training_pair_count(pairs)))
-    dw = _weight_maps(doc_terms.drop("k_train"), DOC_KEYS, idf, "dvec", "dnorm")
+        idf = materialize(idf_from(doc_terms, training_pair_count(pairs)))
+    dw = weight_maps(doc_terms.drop("k_train"), DOC_KEYS, idf, "dvec", "dnorm")
     qw = query_weights(pairs, idf)
     scored = (pairs.join(qw, "q", "left").join(dw, DOC_KEYS, "left")
               .withColumn("tfidf_similarity",

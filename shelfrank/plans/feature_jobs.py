@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import attributes as attrs
-from shelfrank.operators import drift, search, spelling, stemming
+from shelfrank.operators import drift, latent, search, spelling, stemming, translations
 from shelfrank.operators.features import ALL_FAMILIES, FAMILY_COLUMNS, stemmed_descriptions, stemmed_pairs
 from shelfrank.operators.matrix import feature_columns, feature_matrix
 from shelfrank.operators.pairs import load_pairs as build_pairs
 from shelfrank.operators.tfidf import fit_idf
-from shelfrank.session import scratch_path
+from shelfrank.session import materialize, scratch_path
 from shelfrank.sources.exports import ingest_exports
 from shelfrank.sources.tables import read_tables
 
@@ -65,6 +65,20 @@ def query_mean_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.query_mean_relevance(stemmed_pairs(train, test, True))
 
 
+def lsa_similarity(spark: SparkSession, data_dir: str, stem: bool = True, k: int = 100) -> DataFrame:
+    """How close each pair's query and product text are in a space of ``k`` latent directions."""
+    train, test, desc, _ = _inputs(spark, data_dir, PAIR_INPUTS)
+    # Both texts are read several times; stem them once.
+    return latent.lsa_similarity(materialize(stemmed_pairs(train, test, stem)),
+                                 materialize(stemmed_descriptions(desc, stem)), k)
+
+
+def word_translations(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
+    """Which title words answer each query word, with their probabilities."""
+    train, test, _, _ = _inputs(spark, data_dir, ["train_pairs", "test_pairs"])
+    return translations.word_translations(stemmed_pairs(train, test.limit(0), True), rounds)
+
+
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, desc, _ = _inputs(spark, data_dir, PAIR_INPUTS)
     return stemming.stem_corpus(train, test, desc)

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfrank.functions.text import stemmed_or_raw
 from shelfrank.operators import models as M
+from shelfrank.operators import ranking
 from shelfrank.operators.evaluation import (
-    FOLD_SCORES, Scores, evaluate_model as evaluate, fit_holdout, fold_scores, paired_ttest as ttest,
-    rmse, score_candidates, with_split,
+    FOLD_SCORES, Scores, evaluate_model as evaluate, fit_holdout, fold_scores, out_of_fold_predictions,
+    paired_ttest as ttest, rmse, score_candidates, with_split,
 )
 from shelfrank.operators.matrix import feature_columns, feature_matrix
 from shelfrank.operators.neighbors import knn_predict, knn_predict_approx
@@ -126,6 +128,32 @@ def cross_validate(spark, data_dir, seed: int = 42, k: int = 5):
     return fold_scores(lambda: M.gradient_boosting(cols), matrix, seed, k)
 
 
+def predicted_unseen(spark: SparkSession, data_dir: str, families=BASELINE, seed: int = 42, k: int = 5) -> DataFrame:
+    """The matrix of the graded pairs with each one's prediction by ``cross_validate``'s model of the other folds."""
+    matrix = build_matrix(spark, data_dir, families)
+    return materialize(out_of_fold_predictions(M.gradient_boosting(feature_columns(BASELINE)), matrix, seed, k))
+
+
+def ranking_quality(spark, data_dir, seed: int = 42, k: int = 5):
+    """How well the model orders each query's products that it was not fitted on."""
+    train = read_tables(spark, data_dir, ["train_pairs"])["train_pairs"]
+    queries = train.select("id", stemmed_or_raw(F.col("search_term"), True).alias("query"))
+    return ranking.ranking_quality(predicted_unseen(spark, data_dir, seed=seed, k=k).join(queries, "id"))
+
+
+def error_breakdown(spark, data_dir, seed: int = 42, k: int = 5):
+    """Errors on unseen pairs by grade, kind of query, and whether the product has a description."""
+    segments = ["query_length", "query_has_number", "query_category_match"]
+    inputs = read_tables(spark, data_dir, ["train_pairs", "product_descriptions"])
+    # An empty text is a missing description, as is one of white space only.
+    described = inputs["product_descriptions"].where(F.col("product_description").rlike(r"(?U)\S")).select("product_uid")
+    has_text = inputs["train_pairs"].select("id", "product_uid").join(
+        described.distinct().withColumn("has_description", F.lit(1)), "product_uid", "left")
+    scored = predicted_unseen(spark, data_dir, [*BASELINE, *segments[1:]], seed, k).join(
+        has_text.select("id", F.coalesce("has_description", F.lit(0)).alias("has_description")), "id")
+    return ranking.error_breakdown(scored, ["relevance", *segments, "has_description"])
+
+
 EVALUATION_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()), T.StructField("rmse_split", T.DoubleType()),
     T.StructField("train_time_s", T.DoubleType()), T.StructField("rmse_cv", T.DoubleType()),
