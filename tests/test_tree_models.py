@@ -37,6 +37,7 @@ def test_same_trees_in_one_task_and_in_passes(rows, monkeypatch, forest):
             B.TreeFit(("b",), "used", rounds=2, depth=1)]
     whole, other = B.fit_trees([rows], fits)
     errors = B.fit_errors([rows], fits)
+    monkeypatch.setattr(B, "WHOLE_ROWS", 60)
     monkeypatch.setattr(B, "BRANCH_ROWS", 60)
     monkeypatch.setattr(B, "BLOCK_ROWS", 90)
     monkeypatch.setattr(B, "PASSES_PER_SAVE", 2)
@@ -51,6 +52,19 @@ def test_same_trees_in_one_task_and_in_passes(rows, monkeypatch, forest):
     assert error == pytest.approx(np.sqrt(np.mean((rest.relevance - whole.predict(rest)) ** 2)))
 
 
+def test_a_large_table_of_few_different_rows_is_added_up_first(rows, monkeypatch):
+    fits = [B.TreeFit(("a",), "used", rounds=5, depth=3), B.TreeFit(("a",), "drawn", rounds=5, depth=3)]
+    drawn = rows.withColumn("drawn", (F.col("id") % 3).cast("int"))
+    whole, errors = B.fit_trees([drawn], fits), B.fit_errors([drawn], fits)
+    monkeypatch.setattr(B, "WHOLE_ROWS", 60)
+    monkeypatch.setattr(B, "BRANCH_ROWS", 60)
+    monkeypatch.setattr(B, "_fit_large", None)     # no passes over the rows for nine different ones
+    values = drawn.toPandas()
+    for one, other in zip(whole, B.fit_trees([drawn.repartition(3)], fits)):
+        assert np.array_equal(one.predict(values), other.predict(values))
+    assert [e[:2] for e in B.fit_errors([drawn], fits)] == [pytest.approx(e[:2]) for e in errors]
+
+
 def test_a_fit_without_rows_fails(rows):
     with pytest.raises(ValueError):
         B.fit_trees([rows.withColumn("none", F.lit(0))], [B.TreeFit(("a",), "none")])
