@@ -8,7 +8,7 @@ import pytest
 
 from shelfrank.operators.features import stemmed_descriptions, stemmed_pairs
 from shelfrank.operators.matrix import feature_matrix
-from shelfrank.operators.tfidf import fit_idf
+from shelfrank.operators.tfidf import document_terms, documents, fit_idf
 from tests.fixtures import frames
 
 TRAIN = [
@@ -69,3 +69,11 @@ def test_ungraded_text_does_not_change_the_idf(spark):
     a = sorted(fit_idf(stemmed_pairs(tr, te, False), desc).collect())
     b = sorted(fit_idf(stemmed_pairs(tr, te_more, False), desc).collect())
     assert a == b
+
+
+def test_terms_are_counted_within_the_row_of_their_document(spark):
+    tr, te, de, _ = frames(spark, TRAIN, TEST, DESC)
+    docs = document_terms(documents(stemmed_pairs(tr, te, False), stemmed_descriptions(de, False)))
+    assert {(r["product_uid"], r["k_train"]): r["counts"] for r in docs.collect()} == {
+        (10, 3): {"exterior": 2, "paint": 2, "red": 2, "weatherproof": 1},
+        (11, 1): {"five": 1, "shelf": 1, "shelving": 1, "steel": 2, "unit": 2}, (12, 0): {"brass": 1, "valve": 1}}
