@@ -3,7 +3,9 @@
 import pytest
 
 from shelfrank.plans.feature_jobs import load_pairs
+from shelfrank.sources.csv_files import read_raw_inputs, write_raw_inputs
 from shelfrank.sources.tables import InputTypeError, MissingInputError, read_table
+from tests.fixtures import frames
 
 
 def test_absent_inputs_are_all_named(spark, tmp_path):
@@ -18,3 +20,17 @@ def test_wrong_column_type_fails(spark, tmp_path):
         .write.parquet(str(tmp_path / "product_descriptions.parquet"))
     with pytest.raises(InputTypeError):
         read_table(spark, str(tmp_path), "product_descriptions")
+
+
+def test_raw_inputs_are_written_and_read_in_several_files(spark, tmp_path):
+    train, test, descriptions, attributes = frames(
+        spark, [(i, i, "Brass valve", "valve", 2.0) for i in range(3)], [(9, 1, "Brass valve", "brass")],
+        [(i, f'Thread "{i}",\nof brass') for i in range(5)])
+    tables = {"train_pairs": train, "test_pairs": test, "product_descriptions": descriptions.coalesce(1),
+              "product_attributes": attributes}
+    write_raw_inputs(tables, str(tmp_path), rows_in_file=2)
+    assert len(list((tmp_path / "product_descriptions.csv").glob("part-*"))) == 3
+    read = read_raw_inputs(spark, str(tmp_path))
+    for name in ("train_pairs", "test_pairs", "product_descriptions"):
+        columns = read[name].columns
+        assert sorted(read[name].collect()) == sorted(tables[name].select(columns).collect())
