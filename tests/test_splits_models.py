@@ -10,7 +10,7 @@ from shelfrank.operators import models as M
 from shelfrank.operators.evaluation import (
     fit_holdout, fold_scores, mean_predictor_rmse, paired_ttest, rmse, student_t_two_sided,
 )
-from shelfrank.operators.neighbors import knn_predict, knn_predict_approx
+from shelfrank.operators.neighbors import CELL_ROWS, _start_width, knn_predict, knn_predict_approx
 from shelfrank.operators.splits import cv_folds, holdout_split
 
 
@@ -48,6 +48,14 @@ def test_exact_knn_equals_brute_force_with_ties(spark):
         assert got[q.id] == pytest.approx(np.mean([r for _, _, r in order]))
 
 
+def test_knn_cells_stay_small_where_one_column_is_dense(spark):
+    # ``b`` has all its values within a small part of the range of ``a``.
+    vectors = spark.range(6000).select((F.col("id") % 3 * 50.0).alias("a"), (F.col("id") / 6000).alias("b"))
+    width = _start_width(vectors, ["a", "b"], 50.0)
+    largest = vectors.groupBy(*[F.floor(F.col(c) / width) for c in ("a", "b")]).count().agg(F.max("count")).first()[0]
+    assert 1 < largest <= 2 * CELL_ROWS
+
+
 def test_exact_knn_with_more_columns_than_cell_dimensions(spark):
     rng = np.random.default_rng(3)
     n, d = 400, 6
