@@ -104,6 +104,22 @@ def test_long_texts_are_split_between_words():
     assert [w for ws in resampling.word_lists(text, split) for w in ws] == text.lower().split()
 
 
+def test_the_pattern_splits_only_texts_with_white_space_inside_words():
+    class Pattern:
+        asked = []
+
+        def pre_tokenize_str(self, text):
+            self.asked.append(text)
+            return [(word, None) for word in re.findall(resampling.WORD, text)]
+
+    texts = ["".join(map(chr, range(128))) + " A_b", "É\x7f½a b²", "one\u00a0word two", "x\u2003y\x85 z"]
+    for text in texts:
+        lower = text.encode().lower().decode()
+        found = [w for ws in resampling.word_lists(text, Pattern()) for w in ws]
+        assert found == re.findall(resampling.WORD, lower)
+    assert Pattern.asked == [t.lower() for t in texts[2:]]
+
+
 def levels_of(nodes):
     levels = [nodes]
     while len(levels[-1]) > 1:
