@@ -31,6 +31,20 @@ def test_first_split_equals_brute_force():
     assert (tree.nodes["column"][0], tree.nodes["cut"][0]) == min(errors, key=errors.get)
 
 
+def test_columns_of_few_bins_are_added_up_together():
+    rng = np.random.default_rng(2)
+    widths = np.array([3, 200, 5, 12, 150])
+    bins = np.column_stack([rng.integers(0, w, 9000) for w in widths]).astype(np.uint8)
+    columns = B._Columns(bins, np.concatenate([[0], np.cumsum(widths)]))
+    assert sorted(sorted(g) for g, _ in columns.joined) == [[0], [1, 2], [3, 4]]
+    node, total = rng.integers(0, 2, 9000), rng.integers(-99, 99, 9000) / 8
+    found = columns.histogram(node, np.arange(9000), np.ones(9000), total, 2)
+    for j, start in enumerate(columns.offsets[:-1]):
+        for n, b in ((0, 0), (1, widths[j] - 1)):
+            here = (node == n) & (bins[:, j] == b)
+            assert found[:, n, start + b].tolist() == [here.sum(), total[here].sum()]
+
+
 @pytest.mark.parametrize("forest", [False, True])
 def test_same_trees_in_one_task_and_in_passes(rows, monkeypatch, forest):
     fits = [B.TreeFit(("a", "b"), "used", rounds=3, depth=4, min_leaf=3, forest=forest, rate=1.0 if forest else 0.1),
