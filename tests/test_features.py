@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators.features import ALL_FAMILIES
+from shelfrank.operators.features import ALL_FAMILIES, description_words
 from shelfrank.operators.matrix import FeatureSetError, feature_matrix
 from tests.fixtures import four_pairs, frames
 
@@ -116,3 +116,18 @@ def test_caller_order_is_kept(spark):
     m = feature_matrix(*four_pairs(spark), ["jaccard", "query_length"], stem=False)
     assert m.columns == ["id", "is_train", "relevance", "jaccard_title",
                          "jaccard_description", "query_length"]
+
+
+def test_a_description_brings_no_arrays_of_its_words(spark):
+    text = "Red 4 ft  Ladder\tred"
+    descriptions = spark.createDataFrame([(7, text)], "product_uid long, d string")
+    assert description_words(descriptions, ALL_FAMILIES).first().asDict() == {
+        "product_uid": 7, "d": text, "d_low": " red 4 ft ladder red ", "d_words": 4, "d_numbers": ["4", "ft"]}
+
+
+def test_description_words_are_matched_whole(spark):
+    fams = ["jaccard", "bigram_overlap", "numeric_unit_consistency"]
+    row = _one(spark, fams, "Ladder red 4 ft ladder red 40", desc="red 4 ft  Ladder\tred 400")
+    assert row["jaccard_description"] == pytest.approx(4 / 6)
+    assert row["bigram_overlap_description"] == 4        # ladder red, red 4, 4 ft, ft ladder
+    assert row["numeric_unit_consistency"] == 2

@@ -5,7 +5,7 @@ import difflib
 from hypothesis import given, settings, strategies as st
 
 from shelfrank.functions.similarity import (
-    lcs_length, sequence_ratio, token_sort_norm, token_sort_ratio,
+    character_places, lcs_length, sequence_ratio, token_sort_norm, token_sort_ratio,
 )
 
 
@@ -23,6 +23,7 @@ def lcs_by_table(a: str, b: str) -> int:
 @given(st.text(alphabet="abcde ", max_size=30), st.text(alphabet="abcde ", max_size=60))
 def test_bit_parallel_lcs_equals_dynamic_programming(a, b):
     assert lcs_length(a, b) == lcs_by_table(a, b)
+    assert lcs_length(a, b, character_places(b)) == lcs_length(b, a)
 
 
 def test_token_sort_normalization():
